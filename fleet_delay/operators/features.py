@@ -180,8 +180,8 @@ def delay_features(df: DataFrame, trip_keys: tuple[str, ...] = ("trip_id",)) ->
     return sequence_comparison(out)
 
 
-# Order of the leading ping columns of the feature table; the numeric ones
-# lead the model's feature list in this order.
+# Order of the leading ping and call columns of the feature table; the
+# numeric ones lead the model's feature list in this order.
 FEATURE_TABLE_PING_ORDER = (
     "id",
     "vehicle_id",
@@ -199,6 +199,20 @@ FEATURE_TABLE_PING_ORDER = (
     "bearing",
     "speed",
     "current_stop_sequence",
+    "datetime",
+    "actual_time_seconds",
+    "stop_sequence",
+    "stop_sequence_direct",
+    "arrival_time",
+    "departure_time",
+    "stop_headsign",
+    "pickup_type",
+    "drop_off_type",
+    "shape_dist_traveled",
+    "route_code",
+    "timepoint",
+    "arrival_time_seconds",
+    "departure_time_seconds",
 )
 
 

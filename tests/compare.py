@@ -50,14 +50,30 @@ def rows_of(df: pd.DataFrame, digits: int = 6) -> Counter:
     return Counter(tuple(_norm(r[c], digits) for c in cols) for r in df.to_dict("records"))
 
 
+def _exact(df: pd.DataFrame) -> list[tuple]:
+    cols = list(df.columns)
+    return [tuple(_norm(r[c], 12) for c in cols) for r in df.to_dict("records")]
+
+
+def _sort_key(row: tuple) -> tuple:
+    return tuple((0, "") if v is None else (1, round(v, 3)) if isinstance(v, float) else (1, str(v)) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-12, abs_tol=1e-12)
+    return a == b
+
+
 def assert_same_rows(spark_df, con, sql: str, digits: int = 6) -> None:
+    """Equal multisets of rows; doubles agree to a relative 1e-9."""
     expected = con.execute(sql).df()
     actual = spark_df.toPandas()
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
-    a, e = rows_of(actual, digits), rows_of(expected, digits)
-    missing = e - a
-    extra = a - e
-    assert not missing and not extra, (
-        f"{sum(missing.values())} expected rows missing, {sum(extra.values())} unexpected; "
-        f"first missing {list(missing)[:3]}, first unexpected {list(extra)[:3]}"
-    )
+    a = sorted(_exact(actual), key=_sort_key)
+    e = sorted(_exact(expected), key=_sort_key)
+    assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
+    bad = [(x, y) for x, y in zip(a, e) if len(x) != len(y) or not all(_close(u, v) for u, v in zip(x, y))]
+    assert not bad, f"{len(bad)} rows differ; first {bad[:3]}"

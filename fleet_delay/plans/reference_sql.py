@@ -351,6 +351,342 @@ SELECT count(*) AS rows, count(DISTINCT trip_id) AS trips,
 FROM calls
 """
 
+# Distinct pings with the feature-block inputs.
+_DISTINCT_PINGS = f"""
+WITH {BASE_CTES}
+SELECT DISTINCT * FROM pings
+"""
+
+DEPARTURE_DELAY_SQL = f"""
+WITH {MATCHED_CTES}, {DELAYS_CTE}
+SELECT id, trip_id, departure_time_seconds,
+       departure_time_seconds - trip_start_scheduled_seconds AS departure_scheduled_elapsed_seconds,
+       actual_elapsed_seconds - (departure_time_seconds - trip_start_scheduled_seconds)
+         AS departure_delay_seconds,
+       (actual_elapsed_seconds - (departure_time_seconds - trip_start_scheduled_seconds)) / 60.0
+         AS departure_delay_minutes
+FROM delayed
+"""
+
+DELAY_FLAGS_SQL = f"""
+WITH {MATCHED_CTES}, {DELAYS_CTE}
+SELECT id, arrival_delay_seconds,
+       coalesce(arrival_delay_seconds > 0, false) AS is_delayed,
+       coalesce(arrival_delay_seconds < 0, false) AS is_early,
+       coalesce(arrival_delay_seconds BETWEEN -60 AND 60, false) AS is_on_time
+FROM delayed
+"""
+
+ABSOLUTE_DELAY_SQL = f"""
+WITH {MATCHED_CTES}
+SELECT id, trip_id, stop_id,
+       actual_time_seconds - arrival_time_seconds AS absolute_arrival_delay_seconds,
+       actual_time_seconds - departure_time_seconds AS absolute_departure_delay_seconds
+FROM matched
+"""
+
+FALLBACK_DELAY_SQL = f"""
+WITH {MATCHED_CTES}, {DELAYS_CTE}
+SELECT id, route_id, trip_id, stop_id, arrival_delay_minutes AS predicted_delay_minutes FROM delayed
+"""
+
+EXPECTED_ARRIVAL_SQL = f"""
+WITH {MATCHED_CTES}, {DELAYS_CTE},
+sched AS (
+  SELECT id, datetime, arrival_time_seconds, arrival_delay_minutes AS predicted_delay_minutes,
+         CASE WHEN arrival_time_seconds >= 0 AND arrival_time_seconds < 86400
+              THEN CAST(CAST(datetime AS DATE) AS TIMESTAMP) + to_seconds(arrival_time_seconds) END
+           AS scheduled_arrival
+  FROM delayed
+)
+SELECT *, scheduled_arrival
+          + to_microseconds(CAST(round(predicted_delay_minutes * 60000000.0) AS BIGINT)) AS expected_arrival
+FROM sched
+"""
+
+ROLLOVER_ARRIVAL_SQL = f"""
+WITH {MATCHED_CTES}, {DELAYS_CTE},
+offsets AS (
+  SELECT *, CASE
+      WHEN abs(arrival_time_seconds - actual_time_seconds - 86400)
+           <= least(abs(arrival_time_seconds - actual_time_seconds),
+                    abs(arrival_time_seconds - actual_time_seconds + 86400)) THEN -1
+      WHEN abs(arrival_time_seconds - actual_time_seconds)
+           <= abs(arrival_time_seconds - actual_time_seconds + 86400) THEN 0
+      ELSE 1 END AS day_shift
+  FROM delayed
+),
+sched AS (
+  SELECT id, datetime, arrival_time_seconds, arrival_delay_minutes AS predicted_delay_minutes,
+         CASE WHEN datetime IS NOT NULL AND arrival_time_seconds IS NOT NULL
+              THEN CAST(CAST(datetime AS DATE) + day_shift AS TIMESTAMP) + to_seconds(arrival_time_seconds)
+         END AS scheduled_arrival
+  FROM offsets
+)
+SELECT *, scheduled_arrival
+          + to_microseconds(CAST(round(predicted_delay_minutes * 60000000.0) AS BIGINT)) AS expected_arrival
+FROM sched
+"""
+
+SERVICE_DAY_DRIFT_SQL = f"""
+WITH {MATCHED_CTES},
+b AS (
+  SELECT m.*,
+    CASE WHEN trip_id IS NOT NULL AND start_date IS NOT NULL
+         THEN min(arrival_time_seconds) OVER (PARTITION BY trip_id, start_date) END AS tss,
+    CASE WHEN trip_id IS NOT NULL AND start_date IS NOT NULL
+         THEN min(actual_time_seconds) OVER (PARTITION BY trip_id, start_date) END AS tsa
+  FROM matched m
+)
+SELECT id, trip_id, start_date, tss AS trip_start_scheduled_seconds, tsa AS trip_start_actual_seconds,
+       (actual_time_seconds - tsa) - (arrival_time_seconds - tss) AS arrival_delay_seconds,
+       ((actual_time_seconds - tsa) - (arrival_time_seconds - tss)) / 60.0 AS arrival_delay_minutes
+FROM b
+"""
+
+DAILY_ROUTE_DELAY_SQL = f"""
+WITH {MATCHED_CTES},
+d AS (
+  SELECT route_id, CAST(try_strptime(start_date, '%Y%m%d') AS DATE) AS service_date, datetime,
+         actual_time_seconds, arrival_time_seconds
+  FROM matched WHERE regexp_full_match(start_date, '[0-9]{{8}}')
+),
+e AS (
+  SELECT route_id, service_date,
+         (CAST(datetime AS DATE) - service_date) * 86400 + actual_time_seconds - arrival_time_seconds
+           AS delay_seconds
+  FROM d
+  WHERE route_id IS NOT NULL AND datetime IS NOT NULL AND arrival_time_seconds IS NOT NULL
+    AND service_date IS NOT NULL
+)
+SELECT route_id, service_date, count(*) AS rows, avg(delay_seconds / 60.0) AS mean_delay_minutes,
+       median(delay_seconds / 60.0) AS median_delay_minutes, min(delay_seconds / 60.0) AS min_delay_minutes,
+       max(delay_seconds / 60.0) AS max_delay_minutes,
+       100.0 * count(*) FILTER (WHERE abs(delay_seconds) <= 60) / count(*) AS on_time_pct
+FROM e GROUP BY route_id, service_date
+"""
+
+TIME_FEATURES_SQL = f"""
+WITH p AS ({_DISTINCT_PINGS})
+SELECT id, CAST(hour(datetime) AS INTEGER) AS hour, CAST(isodow(datetime) - 1 AS INTEGER) AS day_of_week,
+       CAST(day(datetime) AS INTEGER) AS day_of_month, CAST(month(datetime) AS INTEGER) AS month,
+       coalesce(isodow(datetime) >= 6, false) AS is_weekend,
+       coalesce(hour(datetime) IN (7, 8, 9), false) AS is_morning_rush,
+       coalesce(hour(datetime) IN (17, 18, 19), false) AS is_evening_rush,
+       coalesce(hour(datetime) IN (7, 8, 9, 17, 18, 19), false) AS is_rush_hour,
+       hour(datetime) + minute(datetime) / 60.0 AS time_of_day
+FROM p
+"""
+
+ID_PARTS_SQL = """
+SELECT DISTINCT id, string_split(route_id, '-')[1] AS route_prefix, string_split(route_id, '-')[2] AS route_suffix,
+       string_split(trip_id, '-')[1] AS trip_id_numeric, string_split(trip_id, '-')[2] AS trip_date_suffix
+FROM vehicle_positions
+"""
+
+SPEED_FEATURES_SQL = """
+WITH p AS (
+  SELECT DISTINCT id, speed IS NOT NULL AND NOT isnan(speed) AS has_speed,
+         CASE WHEN speed IS NULL OR isnan(speed) THEN 0.0 ELSE speed END AS speed_filled
+  FROM vehicle_positions
+)
+SELECT id, has_speed, speed_filled, speed_filled > 0 AS is_moving,
+       CASE WHEN speed_filled <= 0 THEN 'stopped' WHEN speed_filled <= 5 THEN 'very_slow'
+            WHEN speed_filled <= 15 THEN 'slow' WHEN speed_filled <= 30 THEN 'moderate' ELSE 'fast' END
+         AS speed_category
+FROM p
+"""
+
+BEARING_FEATURES_SQL = """
+WITH p AS (
+  SELECT DISTINCT id, bearing IS NOT NULL AND NOT isnan(bearing) AS has_bearing,
+         CASE WHEN bearing IS NULL OR isnan(bearing) THEN 0.0 ELSE bearing END AS bearing_filled
+  FROM vehicle_positions
+)
+SELECT id, has_bearing, bearing_filled,
+       CASE WHEN bearing_filled <= -1 THEN NULL
+            WHEN bearing_filled <= 22.5 THEN 'N' WHEN bearing_filled <= 67.5 THEN 'NE'
+            WHEN bearing_filled <= 112.5 THEN 'E' WHEN bearing_filled <= 157.5 THEN 'SE'
+            WHEN bearing_filled <= 202.5 THEN 'S' WHEN bearing_filled <= 247.5 THEN 'SW'
+            WHEN bearing_filled <= 292.5 THEN 'W' WHEN bearing_filled <= 337.5 THEN 'NW'
+            WHEN bearing_filled <= 360 THEN 'N' END AS bearing_direction
+FROM p
+"""
+
+LOCATION_FEATURES_SQL = """
+SELECT DISTINCT id,
+       latitude IS NOT NULL AND NOT isnan(latitude) AND longitude IS NOT NULL AND NOT isnan(longitude)
+         AS has_location,
+       CASE WHEN latitude IS NULL OR isnan(latitude) THEN 0.0 ELSE latitude END AS latitude_filled,
+       CASE WHEN longitude IS NULL OR isnan(longitude) THEN 0.0 ELSE longitude END AS longitude_filled
+FROM vehicle_positions
+"""
+
+STATUS_FEATURES_SQL = """
+SELECT DISTINCT id,
+       coalesce(current_status = 'STOPPED_AT', false) AS status_stopped,
+       coalesce(current_status = 'IN_TRANSIT_TO', false) AS status_in_transit,
+       coalesce(current_status = 'INCOMING_AT', false) AS status_incoming,
+       coalesce(current_status = 'STOPPED_AT', false) AS "status_STOPPED_AT",
+       coalesce(current_status = 'IN_TRANSIT_TO', false) AS "status_IN_TRANSIT_TO",
+       coalesce(current_status = 'INCOMING_AT', false) AS "status_INCOMING_AT"
+FROM vehicle_positions
+"""
+
+STOP_SEQUENCE_FEATURES_SQL = """
+SELECT DISTINCT id, coalesce(current_stop_sequence, 0) AS stop_sequence,
+       current_stop_sequence IS NOT NULL AS is_at_stop
+FROM vehicle_positions
+"""
+
+SEQUENCE_COMPARISON_SQL = f"""
+WITH {MATCHED_CTES}
+SELECT id, current_stop_sequence, stop_sequence,
+       coalesce(current_stop_sequence = stop_sequence, false) AS sequence_match,
+       current_stop_sequence - stop_sequence AS sequence_diff
+FROM matched
+"""
+
+FREQUENCIES_SQL = f"""
+WITH {MATCHED_CTES}
+SELECT 'route' AS kind, route_id AS key_value, count(*) AS frequency FROM matched
+WHERE route_id IS NOT NULL GROUP BY route_id
+UNION ALL
+SELECT 'vehicle', vehicle_id, count(*) FROM matched WHERE vehicle_id IS NOT NULL GROUP BY vehicle_id
+"""
+
+SUSPECT_MATCHES_SQL = f"""
+WITH {BASE_CTES}
+SELECT p.id, p.trip_id, p.stop_id, c.stop_sequence, p.actual_time_seconds, c.arrival_time_seconds,
+       abs(p.actual_time_seconds - c.arrival_time_seconds) AS gap_seconds,
+       coalesce(abs(p.actual_time_seconds - c.arrival_time_seconds) > 3600, false) AS suspect
+FROM pings p LEFT JOIN calls c ON p.trip_id = c.trip_id AND p.stop_id = c.stop_id
+"""
+
+SEQUENCE_FALLBACK_SQL = f"""
+WITH {MATCHED_CTES}
+SELECT id, trip_id, stop_id, current_stop_sequence, datetime, actual_time_seconds, stop_sequence,
+       arrival_time, departure_time, arrival_time_seconds, departure_time_seconds, stop_id_seq,
+       stop_sequence_seq, arrival_time_seq, departure_time_seq, arrival_time_seconds_seq,
+       departure_time_seconds_seq
+FROM with_seq
+"""
+
+NEAREST_TIME_REPAIR_SQL = f"""
+WITH {MATCHED_CTES}
+SELECT id, trip_id, stop_id, actual_time_seconds,
+       CASE WHEN fix THEN r_stop_sequence ELSE stop_sequence END AS stop_sequence,
+       CASE WHEN fix THEN r_arrival_time ELSE arrival_time END AS arrival_time,
+       CASE WHEN fix THEN r_departure_time ELSE departure_time END AS departure_time,
+       CASE WHEN fix THEN r_arrival_time_seconds ELSE arrival_time_seconds END AS arrival_time_seconds,
+       CASE WHEN fix THEN r_departure_time_seconds ELSE departure_time_seconds END AS departure_time_seconds,
+       fix AS repaired
+FROM fixed WHERE suspect
+"""
+
+STATUS_BREAKDOWN_SQL = f"""
+WITH {MATCHED_CTES}
+SELECT route_id, current_status, count(*) AS rows FROM matched
+WHERE route_id IS NOT NULL AND current_status IS NOT NULL GROUP BY route_id, current_status
+"""
+
+PEAK_DELAY_HOURS_SQL = f"""
+WITH {MATCHED_CTES}, {ROUTE_ROWS_CTE},
+h AS (
+  SELECT route_id, CAST(hour(datetime) AS INTEGER) AS hour, avg(predicted_delay_minutes) AS mean_delay_minutes
+  FROM route_rows WHERE datetime IS NOT NULL GROUP BY route_id, hour(datetime)
+),
+r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY route_id ORDER BY mean_delay_minutes DESC NULLS LAST, hour)
+                 AS INTEGER) AS rank
+  FROM h
+)
+SELECT route_id, rank, hour, mean_delay_minutes FROM r WHERE rank <= 3
+"""
+
+BEST_STOPS_SQL = f"""
+WITH {MATCHED_CTES}, {ROUTE_ROWS_CTE},
+stops AS (
+  SELECT route_id, stop_id, avg(predicted_delay_minutes) AS mean_delay_minutes,
+         count(predicted_delay_minutes) AS delay_count
+  FROM route_rows WHERE stop_id IS NOT NULL GROUP BY route_id, stop_id
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY route_id
+                ORDER BY mean_delay_minutes DESC NULLS LAST, stop_id) AS INTEGER) AS rank,
+         count(*) OVER (PARTITION BY route_id) AS n
+  FROM stops
+)
+SELECT route_id, rank, stop_id, mean_delay_minutes, delay_count FROM ranked WHERE rank > n - 5
+"""
+
+ROUTE_STOP_HOURLY_SQL = f"""
+WITH {MATCHED_CTES}, {ROUTE_ROWS_CTE}
+SELECT route_id, stop_id, CAST(hour(datetime) AS INTEGER) AS hour, count(*) AS rows,
+       count(predicted_delay_minutes) AS delay_count, avg(predicted_delay_minutes) AS mean_delay_minutes
+FROM route_rows WHERE stop_id IS NOT NULL AND datetime IS NOT NULL
+GROUP BY route_id, stop_id, hour(datetime)
+"""
+
+NEXT_ARRIVALS_SQL = f"""
+WITH {MATCHED_CTES}, {ROUTE_ROWS_CTE},
+e AS (
+  SELECT route_id, stop_id, id, datetime,
+         CASE WHEN arrival_time_seconds >= 0 AND arrival_time_seconds < 86400
+              THEN CAST(CAST(datetime AS DATE) AS TIMESTAMP) + to_seconds(arrival_time_seconds)
+                   + to_microseconds(CAST(round(predicted_delay_minutes * 60000000.0) AS BIGINT)) END
+           AS expected_arrival
+  FROM route_rows WHERE stop_id IS NOT NULL
+),
+r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY route_id, stop_id
+                 ORDER BY datetime DESC, id, expected_arrival) AS INTEGER) AS rank
+  FROM e WHERE expected_arrival > TIMESTAMP '2026-03-09 12:00:00'
+)
+SELECT route_id, stop_id, rank, strftime(expected_arrival, '%Y-%m-%d %H:%M:%S') AS expected_arrival_text
+FROM r WHERE rank <= 3
+"""
+
+SCHEDULED_CLOCKS_SQL = f"""
+WITH {MATCHED_CTES},
+d AS (
+  SELECT DISTINCT route_id, stop_id, arrival_time FROM matched
+  WHERE route_id IS NOT NULL AND stop_id IS NOT NULL AND arrival_time IS NOT NULL
+),
+r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY route_id, stop_id ORDER BY arrival_time COLLATE "C")
+                 AS INTEGER) AS rank
+  FROM d
+)
+SELECT route_id, stop_id, rank, arrival_time FROM r WHERE rank <= 5
+"""
+
+LABEL_STATISTICS_SQL = f"""
+WITH {MATCHED_CTES}, {DELAYS_CTE}
+SELECT count(arrival_delay_minutes) AS label_count, avg(arrival_delay_minutes) AS mean,
+       median(arrival_delay_minutes) AS median, stddev_pop(arrival_delay_minutes) AS std_pop,
+       min(arrival_delay_minutes) AS min, max(arrival_delay_minutes) AS max
+FROM delayed WHERE arrival_delay_minutes IS NOT NULL
+"""
+
+DELAY_HISTOGRAM_SQL = f"""
+WITH {MATCHED_CTES}, {DELAYS_CTE},
+v AS (SELECT arrival_delay_minutes AS x FROM delayed WHERE arrival_delay_minutes IS NOT NULL),
+r AS (
+  SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+         CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi
+  FROM v HAVING count(*) > 0
+),
+bins AS (SELECT CAST(b AS INTEGER) AS bin FROM range(1, 51) t(b)),
+counted AS (
+  SELECT least(CAST(floor((x - lo) / ((hi - lo) / 50)) AS INTEGER) + 1, 50) AS bin, count(*) AS n
+  FROM v, r GROUP BY 1
+)
+SELECT bins.bin, lo + (bins.bin - 1) * ((hi - lo) / 50) AS lower, lo + bins.bin * ((hi - lo) / 50) AS upper,
+       coalesce(n, 0) AS count
+FROM bins CROSS JOIN r LEFT JOIN counted USING (bin)
+"""
+
 # Query name -> reference SQL, for the queries that have one.
 REFERENCE_SQL = {
     "localize_timestamps": LOCALIZED_TIMESTAMPS_SQL,
@@ -371,4 +707,32 @@ REFERENCE_SQL = {
     "key_overlap": KEY_OVERLAP_SQL,
     "validate_positions": POSITION_QUALITY_SQL,
     "validate_timetable": TIMETABLE_QUALITY_SQL,
+    "departure_delay": DEPARTURE_DELAY_SQL,
+    "delay_flags": DELAY_FLAGS_SQL,
+    "absolute_delay": ABSOLUTE_DELAY_SQL,
+    "predicted_delay_fallback": FALLBACK_DELAY_SQL,
+    "expected_arrival": EXPECTED_ARRIVAL_SQL,
+    "expected_arrival_rollover": ROLLOVER_ARRIVAL_SQL,
+    "delay_by_service_day": SERVICE_DAY_DRIFT_SQL,
+    "daily_route_delay": DAILY_ROUTE_DELAY_SQL,
+    "time_features": TIME_FEATURES_SQL,
+    "route_trip_id_parts": ID_PARTS_SQL,
+    "speed_features": SPEED_FEATURES_SQL,
+    "bearing_features": BEARING_FEATURES_SQL,
+    "location_features": LOCATION_FEATURES_SQL,
+    "status_features": STATUS_FEATURES_SQL,
+    "stop_sequence_features": STOP_SEQUENCE_FEATURES_SQL,
+    "sequence_comparison": SEQUENCE_COMPARISON_SQL,
+    "frequency_features": FREQUENCIES_SQL,
+    "suspect_matches": SUSPECT_MATCHES_SQL,
+    "sequence_fallback": SEQUENCE_FALLBACK_SQL,
+    "nearest_time_repair": NEAREST_TIME_REPAIR_SQL,
+    "status_breakdown": STATUS_BREAKDOWN_SQL,
+    "peak_delay_hours": PEAK_DELAY_HOURS_SQL,
+    "best_stops": BEST_STOPS_SQL,
+    "route_stop_hourly_delay": ROUTE_STOP_HOURLY_SQL,
+    "next_arrivals": NEXT_ARRIVALS_SQL,
+    "scheduled_arrival_times": SCHEDULED_CLOCKS_SQL,
+    "label_statistics": LABEL_STATISTICS_SQL,
+    "delay_histogram": DELAY_HISTOGRAM_SQL,
 }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 from collections import Counter
@@ -28,11 +29,16 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        # Nullable integer columns arrive as floats from one side only.
+        if v.is_integer() and abs(v) < 2**53:
+            return int(v)
         return round(v, digits) + 0.0
     if isinstance(v, pd.Timestamp):
         return None if pd.isna(v) else v.tz_localize(None).isoformat() if v.tzinfo else v.isoformat()
-    if hasattr(v, "isoformat"):
+    if isinstance(v, datetime.datetime):
         return v.isoformat()
+    if isinstance(v, datetime.date):
+        return datetime.datetime(v.year, v.month, v.day).isoformat()
     if v is pd.NaT:
         return None
     try:

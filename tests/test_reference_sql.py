@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from fleet_delay.plans import jobs
+from fleet_delay.plans import jobs, training
 from fleet_delay.plans.reference_sql import REFERENCE_SQL
 from tests.compare import assert_same_rows, duckdb_over
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_matches_reference_sql(spark, medium_dir, name):
-    job = getattr(jobs, name)
+    job = getattr(jobs, name, None) or getattr(training, name)
     assert_same_rows(job(spark, medium_dir), duckdb_over(medium_dir), REFERENCE_SQL[name])
 
 

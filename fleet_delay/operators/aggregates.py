@@ -187,20 +187,27 @@ def approx_route_delay_quantiles(
     )
 
 
-def approx_distinct_counts(pings: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_counts(pings: DataFrame, lg_nominal_entries: int = 14) -> DataFrame:
     """Per route and service day: rows and approximate distinct vehicles, trips, stops.
 
-    HyperLogLog++ sketches of fixed size per group; ``rsd`` 0.01 is the
-    relative standard deviation, and the sketch is exact for small counts.
+    Theta sketches keep at most 2**``lg_nominal_entries`` hashes per group and
+    merge map-side, so memory is fixed whatever the data size; below that
+    many distinct values the count is exact, above it the relative error is
+    about 1/sqrt(2**lg_nominal_entries), under 1% for the default.
     """
+
+    def distinct(col: str):
+        kept = F.when(F.col(col).isNotNull(), F.col(col))
+        return F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(kept, lg_nominal_entries)), F.lit(0))
+
     return (
         pings.where(F.col("route_id").isNotNull() & F.col("start_date").isNotNull())
         .groupBy("route_id", "start_date")
         .agg(
             F.count("*").alias("rows"),
-            F.approx_count_distinct("vehicle_id", rsd).alias("vehicles"),
-            F.approx_count_distinct("trip_id", rsd).alias("trips"),
-            F.approx_count_distinct("stop_id", rsd).alias("stops"),
+            distinct("vehicle_id").cast("bigint").alias("vehicles"),
+            distinct("trip_id").cast("bigint").alias("trips"),
+            distinct("stop_id").cast("bigint").alias("stops"),
         )
     )
 

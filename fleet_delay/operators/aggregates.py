@@ -269,32 +269,34 @@ def describe_columns(rows: DataFrame, cols: list[str]) -> DataFrame:
     """Count, mean, sample deviation, range and interpolated quartiles per column.
 
     The table is unpivoted to (feature, value) so one grouped aggregate covers
-    every column, each feature a group.
+    every column.  Quartiles are exact order statistics found by range
+    partitioning, so no task holds all values of a feature.
     """
+    from fleet_delay.operators.quantiles import exact_quantiles
+
     stacked = rows.select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in cols])
         ).alias("kv")
     ).select("kv.feature", "kv.value")
     v = F.col("value")
-    q = F.percentile(v, [0.25, 0.5, 0.75])
-    out = stacked.groupBy("feature").agg(
+    moments = stacked.groupBy("feature").agg(
         F.count(v).alias("count"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"),
-        q.alias("_q"),
         F.max(v).alias("max"),
     )
-    return out.select(
+    quartiles = exact_quantiles(stacked, "feature", "value", [0.25, 0.5, 0.75])
+    return moments.join(F.broadcast(quartiles), "feature", "left").select(
         "feature",
         "count",
         "mean",
         "std",
         "min",
-        F.col("_q")[0].alias("p25"),
-        F.col("_q")[1].alias("p50"),
-        F.col("_q")[2].alias("p75"),
+        F.col("quantiles")[0].alias("p25"),
+        F.col("quantiles")[1].alias("p50"),
+        F.col("quantiles")[2].alias("p75"),
         "max",
     )
 

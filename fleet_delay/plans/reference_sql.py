@@ -687,6 +687,36 @@ SELECT bins.bin, lo + (bins.bin - 1) * ((hi - lo) / 50) AS lower, lo + bins.bin
 FROM bins CROSS JOIN r LEFT JOIN counted USING (bin)
 """
 
+# Feature table values of the described features: coordinates, bearing and
+# speed zero-filled, stop_sequence overwritten, frequencies over all rows.
+FEATURE_DESCRIPTION_SQL = f"""
+WITH {MATCHED_CTES}, {DELAYS_CTE},
+f AS (
+  SELECT CASE WHEN latitude IS NULL OR isnan(latitude) THEN 0.0 ELSE latitude END AS latitude,
+         CASE WHEN longitude IS NULL OR isnan(longitude) THEN 0.0 ELSE longitude END AS longitude,
+         CASE WHEN bearing IS NULL OR isnan(bearing) THEN 0.0 ELSE bearing END AS bearing,
+         CASE WHEN speed IS NULL OR isnan(speed) THEN 0.0 ELSE speed END AS speed,
+         current_stop_sequence, coalesce(current_stop_sequence, 0) AS stop_sequence, route_code, timepoint,
+         arrival_time_seconds, departure_time_seconds,
+         hour(datetime) + minute(datetime) / 60.0 AS time_of_day,
+         CASE WHEN route_id IS NOT NULL THEN count(*) OVER (PARTITION BY route_id) END AS route_frequency,
+         CASE WHEN vehicle_id IS NOT NULL THEN count(*) OVER (PARTITION BY vehicle_id) END AS vehicle_frequency,
+         trip_start_scheduled_seconds, scheduled_elapsed_seconds,
+         departure_time_seconds - trip_start_scheduled_seconds AS departure_scheduled_elapsed_seconds,
+         current_stop_sequence - coalesce(current_stop_sequence, 0) AS sequence_diff
+  FROM delayed
+),
+long AS (
+  UNPIVOT (SELECT CAST(latitude AS DOUBLE) AS latitude, CAST(longitude AS DOUBLE) AS longitude, CAST(bearing AS DOUBLE) AS bearing, CAST(speed AS DOUBLE) AS speed, CAST(current_stop_sequence AS DOUBLE) AS current_stop_sequence, CAST(stop_sequence AS DOUBLE) AS stop_sequence, CAST(route_code AS DOUBLE) AS route_code, CAST(timepoint AS DOUBLE) AS timepoint, CAST(arrival_time_seconds AS DOUBLE) AS arrival_time_seconds, CAST(departure_time_seconds AS DOUBLE) AS departure_time_seconds, CAST(time_of_day AS DOUBLE) AS time_of_day, CAST(route_frequency AS DOUBLE) AS route_frequency, CAST(vehicle_frequency AS DOUBLE) AS vehicle_frequency, CAST(trip_start_scheduled_seconds AS DOUBLE) AS trip_start_scheduled_seconds, CAST(scheduled_elapsed_seconds AS DOUBLE) AS scheduled_elapsed_seconds, CAST(departure_scheduled_elapsed_seconds AS DOUBLE) AS departure_scheduled_elapsed_seconds, CAST(sequence_diff AS DOUBLE) AS sequence_diff FROM f)
+  ON latitude, longitude, bearing, speed, current_stop_sequence, stop_sequence, route_code, timepoint, arrival_time_seconds, departure_time_seconds, time_of_day, route_frequency, vehicle_frequency, trip_start_scheduled_seconds, scheduled_elapsed_seconds, departure_scheduled_elapsed_seconds, sequence_diff
+  INTO NAME feature VALUE value
+)
+SELECT feature, count(value) AS count, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
+       quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75,
+       max(value) AS max
+FROM long GROUP BY feature
+"""
+
 # Query name -> reference SQL, for the queries that have one.
 REFERENCE_SQL = {
     "localize_timestamps": LOCALIZED_TIMESTAMPS_SQL,
@@ -735,4 +765,5 @@ REFERENCE_SQL = {
     "scheduled_arrival_times": SCHEDULED_CLOCKS_SQL,
     "label_statistics": LABEL_STATISTICS_SQL,
     "delay_histogram": DELAY_HISTOGRAM_SQL,
+    "describe_features": FEATURE_DESCRIPTION_SQL,
 }

@@ -97,8 +97,9 @@ def fill_from_sequence(rows: DataFrame) -> DataFrame:
     ``filled`` marks them.  The ping's stop_id and other call columns stay.
     """
     found = F.col("arrival_time").isNull() & F.col("stop_sequence_seq").isNotNull()
-    replaced = {c: F.when(found, F.col(c + SEQ_SUFFIX)).otherwise(F.col(c)) for c in REPAIR_COLUMNS}
-    return rows.withColumns(replaced).withColumn("filled", found)
+    flagged = rows.withColumn("filled", found)
+    replaced = {c: F.when(F.col("filled"), F.col(c + SEQ_SUFFIX)).otherwise(F.col(c)) for c in REPAIR_COLUMNS}
+    return flagged.withColumns(replaced)
 
 
 def flag_suspect(rows: DataFrame, max_gap: int = SUSPECT_GAP_SECONDS) -> DataFrame:

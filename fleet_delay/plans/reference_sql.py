@@ -70,12 +70,28 @@ deduped AS (
 )
 """
 
-# Direct join, sequence fallback, suspect flag and nearest-time repair.
-MATCHED_CTES = (
-    BASE_CTES
-    + ","
-    + DEDUPED_CTE
-    + """,
+def _matched_ctes(fill: bool) -> str:
+    """Direct join, sequence fallback, suspect flag and nearest-time repair.
+
+    With ``fill`` the calls found by trip and sequence replace the main
+    timetable columns of rows without an arrival time before the suspect
+    check, and a ``filled`` column marks them.
+    """
+    replaced = ", ".join(
+        f"CASE WHEN found THEN {c}_seq ELSE {c} END AS {c}"
+        for c in ("stop_sequence", "arrival_time", "departure_time", "arrival_time_seconds", "departure_time_seconds")
+    )
+    filled = (
+        f"SELECT * REPLACE ({replaced}), found AS filled FROM "
+        "(SELECT *, arrival_time IS NULL AND stop_sequence_seq IS NOT NULL AS found FROM looked)"
+        if fill
+        else "SELECT * FROM looked"
+    )
+    return (
+        BASE_CTES
+        + ","
+        + DEDUPED_CTE
+        + f""",
 direct AS (
   SELECT p.*, c.stop_sequence, c.arrival_time, c.departure_time, c.arrival_time_seconds,
          c.departure_time_seconds, c.stop_headsign, c.pickup_type, c.drop_off_type,
@@ -83,18 +99,23 @@ direct AS (
          row_number() OVER () AS row_key
   FROM pings p LEFT JOIN calls c ON p.trip_id = c.trip_id AND p.stop_id = c.stop_id
 ),
-with_seq AS (
-  SELECT d.*,
+looked AS (
+  SELECT d.*, d.stop_sequence AS direct_stop_sequence,
          s.stop_id AS stop_id_seq, s.stop_sequence AS stop_sequence_seq,
          s.arrival_time AS arrival_time_seq, s.departure_time AS departure_time_seq,
          s.arrival_time_seconds AS arrival_time_seconds_seq,
-         s.departure_time_seconds AS departure_time_seconds_seq,
-         abs(d.actual_time_seconds - d.arrival_time_seconds) AS gap_seconds,
-         coalesce(abs(d.actual_time_seconds - d.arrival_time_seconds) > 3600, false) AS suspect
+         s.departure_time_seconds AS departure_time_seconds_seq
   FROM direct d
   LEFT JOIN deduped s
     ON d.arrival_time IS NULL AND d.trip_id = s.trip_id AND d.current_stop_sequence = s.stop_sequence
 ),
+prepared AS ({filled}),
+with_seq AS (
+  SELECT *,
+         abs(actual_time_seconds - arrival_time_seconds) AS gap_seconds,
+         coalesce(abs(actual_time_seconds - arrival_time_seconds) > 3600, false) AS suspect
+  FROM prepared
+),
 candidates AS (
   SELECT w.row_key, c.stop_sequence, c.arrival_time, c.departure_time, c.arrival_time_seconds,
          c.departure_time_seconds,
@@ -121,7 +142,7 @@ matched AS (
          stop_id, current_stop_sequence, current_status, "timestamp", latitude, longitude, bearing,
          speed, ingested_at, datetime, actual_time_seconds,
          CASE WHEN fix THEN r_stop_sequence ELSE stop_sequence END AS stop_sequence,
-         stop_sequence AS stop_sequence_direct,
+         direct_stop_sequence AS stop_sequence_direct,
          CASE WHEN fix THEN r_arrival_time ELSE arrival_time END AS arrival_time,
          CASE WHEN fix THEN r_departure_time ELSE departure_time END AS departure_time,
          CASE WHEN fix THEN r_arrival_time_seconds ELSE arrival_time_seconds END AS arrival_time_seconds,
@@ -129,11 +150,15 @@ matched AS (
            AS departure_time_seconds,
          stop_headsign, pickup_type, drop_off_type, shape_dist_traveled, timepoint, route_code,
          stop_id_seq, stop_sequence_seq, arrival_time_seq, departure_time_seq,
-         arrival_time_seconds_seq, departure_time_seconds_seq, suspect, fix AS repaired
+         arrival_time_seconds_seq, departure_time_seconds_seq, suspect, fix AS repaired{", filled" if fill else ""}
   FROM fixed
 )
 """
-)
+    )
+
+
+MATCHED_CTES = _matched_ctes(fill=False)
+FILLED_MATCHED_CTES = _matched_ctes(fill=True)
 
 # Matched rows with trip baselines and arrival delay, all routes pooled.
 DELAYS_CTE = """
@@ -717,6 +742,11 @@ SELECT feature, count(value) AS count, avg(value) AS mean, stddev_samp(value) AS
 FROM long GROUP BY feature
 """
 
+FILLED_MATCHED_ROWS_SQL = f"""
+WITH {FILLED_MATCHED_CTES}
+SELECT * FROM matched
+"""
+
 # Query name -> reference SQL, for the queries that have one.
 REFERENCE_SQL = {
     "localize_timestamps": LOCALIZED_TIMESTAMPS_SQL,
@@ -766,4 +796,5 @@ REFERENCE_SQL = {
     "label_statistics": LABEL_STATISTICS_SQL,
     "delay_histogram": DELAY_HISTOGRAM_SQL,
     "describe_features": FEATURE_DESCRIPTION_SQL,
+    "match_schedule_filled": FILLED_MATCHED_ROWS_SQL,
 }

@@ -747,6 +747,62 @@ WITH {FILLED_MATCHED_CTES}
 SELECT * FROM matched
 """
 
+# Encoded features of every labelled row: booleans 1 or 0, speed bands 0 to
+# 4, compass labels E, N, NE, NW, S, SE, SW, W as 0 to 7 and missing as -1,
+# other nulls 0; frequencies and trip baselines over all matched rows.
+ENCODED_FEATURES_SQL = f"""
+WITH {MATCHED_CTES}, {DELAYS_CTE},
+f AS (
+  SELECT *,
+         CASE WHEN speed IS NULL OR isnan(speed) THEN 0.0 ELSE speed END AS speed_f,
+         CASE WHEN bearing IS NULL OR isnan(bearing) THEN 0.0 ELSE bearing END AS bearing_f,
+         CASE WHEN route_id IS NOT NULL THEN count(*) OVER (PARTITION BY route_id) END AS rf,
+         CASE WHEN vehicle_id IS NOT NULL THEN count(*) OVER (PARTITION BY vehicle_id) END AS vf
+  FROM delayed
+)
+SELECT id,
+       CASE WHEN latitude IS NULL OR isnan(latitude) THEN 0.0 ELSE latitude END AS latitude,
+       CASE WHEN longitude IS NULL OR isnan(longitude) THEN 0.0 ELSE longitude END AS longitude,
+       bearing_f AS bearing,
+       speed_f AS speed,
+       coalesce(CAST(current_stop_sequence AS DOUBLE), 0.0) AS current_stop_sequence,
+       coalesce(CAST(coalesce(current_stop_sequence, 0) AS DOUBLE), 0.0) AS stop_sequence,
+       coalesce(CAST(route_code AS DOUBLE), 0.0) AS route_code,
+       coalesce(CAST(timepoint AS DOUBLE), 0.0) AS timepoint,
+       coalesce(CAST(arrival_time_seconds AS DOUBLE), 0.0) AS arrival_time_seconds,
+       coalesce(CAST(departure_time_seconds AS DOUBLE), 0.0) AS departure_time_seconds,
+       CASE WHEN isodow(datetime) >= 6 THEN 1.0 ELSE 0.0 END AS is_weekend,
+       CASE WHEN hour(datetime) IN (7, 8, 9, 17, 18, 19) THEN 1.0 ELSE 0.0 END AS is_rush_hour,
+       CASE WHEN hour(datetime) IN (7, 8, 9) THEN 1.0 ELSE 0.0 END AS is_morning_rush,
+       CASE WHEN hour(datetime) IN (17, 18, 19) THEN 1.0 ELSE 0.0 END AS is_evening_rush,
+       coalesce(CAST(hour(datetime) + minute(datetime) / 60.0 AS DOUBLE), 0.0) AS time_of_day,
+       coalesce(CAST(rf AS DOUBLE), 0.0) AS route_frequency,
+       coalesce(CAST(vf AS DOUBLE), 0.0) AS vehicle_frequency,
+       CASE WHEN speed IS NOT NULL AND NOT isnan(speed) THEN 1.0 ELSE 0.0 END AS has_speed,
+       CASE WHEN speed_f > 0 THEN 1.0 ELSE 0.0 END AS is_moving,
+       CASE WHEN speed_f <= 0 THEN 0.0 WHEN speed_f <= 5 THEN 1.0 WHEN speed_f <= 15 THEN 2.0 WHEN speed_f <= 30 THEN 3.0 ELSE 4.0 END AS speed_category,
+       CASE WHEN bearing IS NOT NULL AND NOT isnan(bearing) THEN 1.0 ELSE 0.0 END AS has_bearing,
+       CASE WHEN bearing_f <= -1 THEN -1.0 WHEN bearing_f <= 22.5 THEN 1.0 WHEN bearing_f <= 67.5 THEN 2.0 WHEN bearing_f <= 112.5 THEN 0.0 WHEN bearing_f <= 157.5 THEN 5.0 WHEN bearing_f <= 202.5 THEN 4.0 WHEN bearing_f <= 247.5 THEN 6.0 WHEN bearing_f <= 292.5 THEN 7.0 WHEN bearing_f <= 337.5 THEN 3.0 WHEN bearing_f <= 360 THEN 1.0 ELSE -1.0 END AS bearing_direction,
+       CASE WHEN latitude IS NOT NULL AND NOT isnan(latitude) AND longitude IS NOT NULL AND NOT isnan(longitude) THEN 1.0 ELSE 0.0 END AS has_location,
+       CASE WHEN current_status = 'STOPPED_AT' THEN 1.0 ELSE 0.0 END AS status_stopped,
+       CASE WHEN current_status = 'IN_TRANSIT_TO' THEN 1.0 ELSE 0.0 END AS status_in_transit,
+       CASE WHEN current_status = 'INCOMING_AT' THEN 1.0 ELSE 0.0 END AS status_incoming,
+       CASE WHEN current_status = 'INCOMING_AT' THEN 1.0 ELSE 0.0 END AS "status_INCOMING_AT",
+       CASE WHEN current_status = 'IN_TRANSIT_TO' THEN 1.0 ELSE 0.0 END AS "status_IN_TRANSIT_TO",
+       CASE WHEN current_status = 'STOPPED_AT' THEN 1.0 ELSE 0.0 END AS "status_STOPPED_AT",
+       CASE WHEN current_stop_sequence IS NOT NULL THEN 1.0 ELSE 0.0 END AS is_at_stop,
+       coalesce(CAST(trip_start_scheduled_seconds AS DOUBLE), 0.0) AS trip_start_scheduled_seconds,
+       coalesce(CAST(scheduled_elapsed_seconds AS DOUBLE), 0.0) AS scheduled_elapsed_seconds,
+       CASE WHEN arrival_delay_seconds > 0 THEN 1.0 ELSE 0.0 END AS is_delayed,
+       CASE WHEN arrival_delay_seconds < 0 THEN 1.0 ELSE 0.0 END AS is_early,
+       CASE WHEN arrival_delay_seconds BETWEEN -60 AND 60 THEN 1.0 ELSE 0.0 END AS is_on_time,
+       coalesce(CAST(departure_time_seconds - trip_start_scheduled_seconds AS DOUBLE), 0.0) AS departure_scheduled_elapsed_seconds,
+       CASE WHEN current_stop_sequence IS NOT NULL THEN 1.0 ELSE 0.0 END AS sequence_match,
+       coalesce(CAST(current_stop_sequence - coalesce(current_stop_sequence, 0) AS DOUBLE), 0.0) AS sequence_diff,
+       arrival_delay_minutes
+FROM f WHERE arrival_delay_minutes IS NOT NULL
+"""
+
 # Query name -> reference SQL, for the queries that have one.
 REFERENCE_SQL = {
     "localize_timestamps": LOCALIZED_TIMESTAMPS_SQL,
@@ -797,4 +853,5 @@ REFERENCE_SQL = {
     "delay_histogram": DELAY_HISTOGRAM_SQL,
     "describe_features": FEATURE_DESCRIPTION_SQL,
     "match_schedule_filled": FILLED_MATCHED_ROWS_SQL,
+    "encode_features": ENCODED_FEATURES_SQL,
 }

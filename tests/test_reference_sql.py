@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows, duckdb_over
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_matches_reference_sql(spark, medium_dir, name):
-    job = getattr(jobs, name, None) or getattr(training, name)
+    job = getattr(jobs, name, None) or getattr(training, f"{name}_table", None) or getattr(training, name)
     assert_same_rows(job(spark, medium_dir), duckdb_over(medium_dir), REFERENCE_SQL[name])
 
 

@@ -34,6 +34,7 @@ from fleet_delay.operators.delays import (
     predicted_delay_fallback as add_fallback,
 )
 from fleet_delay.operators.delays import service_day_delay
+from fleet_delay.operators.headways import headway_regularity
 from fleet_delay.operators.sampling import sample_distinct
 from fleet_delay.plans import inputs
 from fleet_delay.schema import POSITION_COLUMNS, STOP_TIMES_COLUMNS
@@ -475,3 +476,8 @@ def next_arrivals(spark: SparkSession, data_dir: str, current_time: str = DEFAUL
 def scheduled_arrival_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route and stop, the first five distinct arrival clocks in text order."""
     return ranking.scheduled_arrival_times(inputs.matched(spark, data_dir))
+
+
+def stop_headways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route and stop: spacing of consecutive trips and how often they bunch."""
+    return headway_regularity(inputs.distinct_pings(spark, data_dir))

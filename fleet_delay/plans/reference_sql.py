@@ -803,6 +803,32 @@ SELECT id,
 FROM f WHERE arrival_delay_minutes IS NOT NULL
 """
 
+STOP_HEADWAYS_SQL = f"""
+WITH {BASE_CTES},
+d AS (SELECT DISTINCT * FROM pings),
+p AS (
+  SELECT route_id, stop_id, start_date, trip_id, min(datetime) AS passed_at FROM d
+  WHERE route_id IS NOT NULL AND stop_id IS NOT NULL AND start_date IS NOT NULL AND trip_id IS NOT NULL
+    AND datetime IS NOT NULL
+  GROUP BY ALL
+),
+h AS (
+  SELECT *, date_diff('second', lag(passed_at) OVER (PARTITION BY route_id, stop_id, start_date
+                                                     ORDER BY passed_at, trip_id), passed_at) / 60.0 AS m
+  FROM p
+),
+s AS (
+  SELECT route_id, stop_id, count(*) AS passages, count(m) AS headways, avg(m) AS mean_headway_minutes,
+         stddev_samp(m) AS std_headway_minutes
+  FROM h GROUP BY ALL
+)
+SELECT s.route_id, s.stop_id, passages, headways, mean_headway_minutes, std_headway_minutes,
+       std_headway_minutes / nullif(mean_headway_minutes, 0) AS cv,
+       100.0 * count(*) FILTER (WHERE h.m < 0.5 * mean_headway_minutes) / nullif(headways, 0) AS bunched_pct
+FROM s JOIN h USING (route_id, stop_id)
+GROUP BY s.route_id, s.stop_id, passages, headways, mean_headway_minutes, std_headway_minutes
+"""
+
 # Query name -> reference SQL, for the queries that have one.
 REFERENCE_SQL = {
     "localize_timestamps": LOCALIZED_TIMESTAMPS_SQL,
@@ -854,4 +880,5 @@ REFERENCE_SQL = {
     "describe_features": FEATURE_DESCRIPTION_SQL,
     "match_schedule_filled": FILLED_MATCHED_ROWS_SQL,
     "encode_features": ENCODED_FEATURES_SQL,
+    "stop_headways": STOP_HEADWAYS_SQL,
 }

@@ -62,7 +62,14 @@ def _exact(df: pd.DataFrame) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    return tuple((0, "") if v is None else (1, round(v, 3)) if isinstance(v, float) else (1, str(v)) for v in row)
+    def key(v):
+        if v is None:
+            return (0, 0.0, "")
+        if isinstance(v, (int, float)) and not isinstance(v, bool):
+            return (1, round(float(v), 3), "")
+        return (2, 0.0, str(v))
+
+    return tuple(key(v) for v in row)
 
 
 def _close(a, b) -> bool:

@@ -13,6 +13,7 @@ from fleet_delay.operators.delays import arrival_delay, expected_arrival, predic
 from fleet_delay.operators.features import all_features
 from fleet_delay.operators.matching import dedupe_schedule, match_schedule
 from fleet_delay.schema import DEFAULT_TZ
+from fleet_delay.session import run_folder
 from fleet_delay.sources.positions import localize_timestamps, read_positions
 from fleet_delay.sources.timetable import read_stop_times
 
@@ -65,3 +66,16 @@ def route_rows(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> Data
 def route_arrivals(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Route rows with scheduled and expected arrival instants."""
     return expected_arrival(route_rows(spark, data_dir, tz))
+
+
+def materialize(df: DataFrame, job: str, columns: list[str] | None = None) -> DataFrame:
+    """Write ``df`` (optionally only ``columns``) below the checkpoint folder and read it back.
+
+    Reports that aggregate one input several ways read the written copy, so
+    the matcher behind it runs once instead of once per aggregate, and the
+    lineage of the later jobs starts at the written table.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, job)
+    (df.select(*columns) if columns else df).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -100,15 +100,33 @@ def _nested(ranked: DataFrame, name: str, fields: list[str]) -> DataFrame:
     return ranked.groupBy("route_id").agg(entries.alias(name))
 
 
+# Columns the route and stop reports read from the scored route rows.
+REPORT_COLUMNS = [
+    "id",
+    "route_id",
+    "trip_id",
+    "stop_id",
+    "current_status",
+    "datetime",
+    "arrival_time",
+    "predicted_delay_minutes",
+    "expected_arrival",
+]
+
+
 def route_summary_for(
     spark: SparkSession,
     data_dir: str,
     route_id: str | None = None,
     model_path: str | None = None,
 ) -> DataFrame:
-    """The route report: statistics, status counts, peak hours, worst and best stops."""
+    """The route report: statistics, status counts, peak hours, worst and best stops.
+
+    The scored route rows are written once (only the report columns) and
+    every part of the report reads that copy.
+    """
     rows = route_predictions_for(spark, data_dir, route_id, model_path)
-    return _summary_from(rows)
+    return _summary_from(inputs.materialize(rows, "route_rows", REPORT_COLUMNS))
 
 
 def route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +154,7 @@ def stop_arrivals_for(
     Raises ``ValueError`` when a requested stop has no rows.
     """
     rows = route_predictions_for(spark, data_dir, route_id, model_path).where(F.col("stop_id").isNotNull())
+    rows = inputs.materialize(rows, "stop_rows", REPORT_COLUMNS)
     if stop_id is not None:
         rows = rows.where(F.col("stop_id") == str(stop_id))
         if rows.isEmpty():

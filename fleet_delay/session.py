@@ -9,9 +9,13 @@ from pyspark.sql import SparkSession
 # Session settings the jobs are written for: adaptive execution re-plans joins
 # at run time (broadcasting a side only once its measured size is under the
 # threshold, splitting skewed partitions), and streaming state lives in RocksDB
-# so that large key sets spill to disk instead of the executor heap.
+# so that large key sets spill to disk instead of the executor heap.  The
+# broadcast limits let timetable-sized lookups (deduplicated calls, per-trip
+# baselines, per-route counts) join map-side; anything larger is sort-merged.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",

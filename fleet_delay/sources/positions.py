@@ -21,6 +21,62 @@ def read_positions(spark: SparkSession, data_dir: str, fmt: str = "parquet") ->
     return conform(raw, POSITION_SCHEMA)
 
 
+def list_files(spark: SparkSession, directory: str, pattern: str) -> list[str]:
+    """Names of the files in ``directory`` matching a glob ``pattern``, sorted.
+
+    Only file names travel to the driver, never data.
+    """
+    import fnmatch
+
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(directory)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(root) if st.isFile()]
+    return sorted(n for n in names if fnmatch.fnmatchcase(n, pattern))
+
+
+def read_position_files(
+    spark: SparkSession,
+    directory: str,
+    pattern: str = "vehicle_positions*.csv",
+    file_name: str | None = None,
+) -> DataFrame:
+    """Ping CSV files of a directory, each aligned by its own header, unioned.
+
+    Every matching file is read on its own, since one CSV read over files
+    with different column orders would misalign them; ``spped`` is read as
+    ``speed`` and absent columns are null.  A file is addressed as the
+    directory plus a file-name filter, because a colon in a local file name
+    cannot be written as a path.  ``file_name`` reads only that file.
+    Raises ``FileNotFoundError`` when nothing matches.
+    """
+    names = [file_name] if file_name else list_files(spark, directory, pattern)
+    if not names:
+        raise FileNotFoundError(f"no file matching {pattern} in {directory}")
+    reader = spark.read.option("header", True).option("inferSchema", False)
+    if directory.startswith("/") or directory.startswith("file:"):
+        # The checksummed local file system cannot open names with a colon.
+        reader = reader.option("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem").option(
+            "fs.file.impl.disable.cache", "true"
+        )
+    frames = []
+    for name in names:
+        raw = reader.option("pathGlobFilter", _escape_glob(name)).csv(directory)
+        if "spped" in raw.columns and "speed" not in raw.columns:
+            raw = raw.withColumnRenamed("spped", "speed")
+        frames.append(conform(raw, POSITION_SCHEMA))
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def _escape_glob(name: str) -> str:
+    return "".join(f"\\{c}" if c in "*?[]{}\\" else c for c in name)
+
+
 def localize_timestamps(pings: DataFrame, tz: str = DEFAULT_TZ, ts_col: str = "timestamp") -> DataFrame:
     """Add ``datetime`` (local wall clock) and ``actual_time_seconds``."""
     return pings.withColumn("datetime", local_wall_clock(ts_col, tz)).withColumn(

@@ -51,3 +51,21 @@ def test_dump_files_read_back_as_numbered_lines(spark):
     parsed, quarantined = parse_dump_lines(lines)
     assert sorted((r.id, r.timestamp) for r in parsed.collect()) == [(1, 1772742900), (2, None), (3, 1772742960)]
     assert quarantined.count() == 0
+
+
+def test_timetable_csv_round_trip(spark, small_dir):
+    from fleet_delay.sources.tables import write_table
+    from fleet_delay.sources.timetable import load_timetable
+
+    parquet = load_timetable(spark, small_dir)
+    folder = tempfile.mkdtemp(prefix="timetable-csv-")
+    for name, df in parquet.items():
+        cols = [c for c in df.columns if not c.endswith("_seconds")]
+        write_table(df.select(*cols), os.path.join(folder, f"{name}.txt"), fmt="csv")
+    back = load_timetable(spark, folder, fmt="csv")
+    assert set(back) == set(parquet)
+    a, b = parquet["stop_times"], back["stop_times"]
+    assert a.schema == b.schema
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    with pytest.raises(FileNotFoundError):
+        load_timetable(spark, tempfile.mkdtemp(prefix="empty-"), fmt="csv")

@@ -17,21 +17,26 @@ ON_TIME_MINUTES = 1.0
 HISTOGRAM_BINS = 50
 
 
-def combine_scalars(parts: dict[str, tuple[DataFrame, str]], types: dict[str, str] | None = None) -> DataFrame:
+def combine_scalars(parts: list[tuple[DataFrame, list[str]]], types: dict[str, str] | None = None) -> DataFrame:
     """One row from several one-row aggregates, without a cross join.
 
-    ``parts`` maps an output name to (one-row DataFrame, its column).  The
-    values are unioned as (name, value) rows and pivoted by one aggregate.
+    ``parts`` pairs each one-row DataFrame with the columns taken from it.
+    Each DataFrame is unpivoted once into (metric, value) rows, the pieces
+    are unioned, and one aggregate pivots them back, so every input plan
+    appears once.
     """
     tagged = None
-    for name, (df, col) in parts.items():
-        piece = df.select(F.lit(name).alias("metric"), F.col(col).cast("double").alias("value"))
+    names: list[str] = []
+    for df, cols in parts:
+        entries = F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in cols])
+        piece = df.select(F.explode(entries).alias("e")).select("e.metric", "e.value")
         tagged = piece if tagged is None else tagged.unionByName(piece)
+        names.extend(cols)
     types = types or {}
     return tagged.agg(
         *[
             F.max(F.when(F.col("metric") == name, F.col("value"))).cast(types.get(name, "bigint")).alias(name)
-            for name in parts
+            for name in names
         ]
     )
 

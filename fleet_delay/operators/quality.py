@@ -16,13 +16,14 @@ LATE_STORAGE_SECONDS = 600
 def validate_positions(pings: DataFrame) -> DataFrame:
     """Missing and out-of-range values, repeated ids, re-fetches, late storage.
 
-    One row.  ``refetched_reports`` counts distinct ids with a vehicle and a
-    timestamp beyond the distinct (vehicle, timestamp) pairs they report;
-    the other counts include repeats.
+    One row from one aggregate over one scan.  ``refetched_reports`` counts
+    distinct ids with a vehicle and a timestamp beyond the distinct (vehicle,
+    timestamp) pairs they report; the other counts include repeats.
     """
     lat, lon, bearing, speed = (F.col(c) for c in ("latitude", "longitude", "bearing", "speed"))
     stored_after = F.unix_micros("ingested_at") - F.col("timestamp") * F.lit(1_000_000)
-    base = pings.agg(
+    reported = F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull()
+    out = pings.agg(
         F.count("*").alias("rows"),
         F.count_distinct("id").alias("_ids"),
         F.count_if(F.col("trip_id").isNull()).alias("null_trip"),
@@ -35,31 +36,12 @@ def validate_positions(pings: DataFrame) -> DataFrame:
         F.count_if(F.col("current_status").isNotNull() & ~F.col("current_status").isin(*STATUS_VALUES)).alias(
             "unknown_status"
         ),
+        F.count_distinct(F.when(reported, F.col("id"))).alias("_reported_ids"),
+        F.count_distinct(F.when(reported, F.struct("vehicle_id", "timestamp"))).alias("_reports"),
         F.count_if(stored_after > LATE_STORAGE_SECONDS * 1_000_000).alias("late_rows"),
         F.count_if(stored_after < 0).alias("early_rows"),
     )
-    reported = pings.where(F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull())
-    refetch = reported.agg(
-        (F.count_distinct("id") - F.count_distinct("vehicle_id", "timestamp")).alias("refetched_reports")
-    )
-    combined = combine_scalars(
-        {
-            "rows": (base, "rows"),
-            "_ids": (base, "_ids"),
-            "null_trip": (base, "null_trip"),
-            "null_stop": (base, "null_stop"),
-            "null_timestamp": (base, "null_timestamp"),
-            "null_status": (base, "null_status"),
-            "bad_location": (base, "bad_location"),
-            "bad_bearing": (base, "bad_bearing"),
-            "bad_speed": (base, "bad_speed"),
-            "unknown_status": (base, "unknown_status"),
-            "refetched_reports": (refetch, "refetched_reports"),
-            "late_rows": (base, "late_rows"),
-            "early_rows": (base, "early_rows"),
-        }
-    )
-    return combined.select(
+    return out.select(
         "rows",
         (F.col("rows") - F.col("_ids")).alias("repeated_id_rows"),
         "null_trip",
@@ -70,7 +52,7 @@ def validate_positions(pings: DataFrame) -> DataFrame:
         "bad_bearing",
         "bad_speed",
         "unknown_status",
-        "refetched_reports",
+        (F.col("_reported_ids") - F.col("_reports")).alias("refetched_reports"),
         "late_rows",
         "early_rows",
     )
@@ -84,42 +66,43 @@ def validate_timetable(stop_times: DataFrame) -> DataFrame:
     """
     arr, secs = F.col("arrival_time"), F.col("arrival_time_seconds")
     keyed = F.col("trip_id").isNotNull() & F.col("stop_sequence").isNotNull()
+    raw_cols = [c for c in stop_times.columns if not c.endswith("_seconds")]
     base = stop_times.agg(
         F.count("*").alias("rows"),
         F.count_distinct("trip_id").alias("trips"),
+        F.count_distinct(F.struct(*raw_cols)).alias("_distinct_rows"),
         F.count_if(keyed).alias("_keyed"),
+        F.count_distinct(F.when(keyed, F.struct("trip_id", "stop_sequence"))).alias("_distinct_keys"),
         F.count_if(F.col("stop_sequence").isNull()).alias("null_stop_sequence"),
         F.count_if(arr.isNull()).alias("blank_arrival"),
         F.count_if(arr.isNotNull() & secs.isNull()).alias("bad_arrival_clock"),
         F.count_if(secs >= 86400).alias("past_midnight"),
     )
-    raw_cols = [c for c in stop_times.columns if not c.endswith("_seconds")]
-    distinct_rows = stop_times.select(*raw_cols).distinct().agg(F.count("*").alias("n"))
-    distinct_keys = (
-        stop_times.where(keyed).select("trip_id", "stop_sequence").distinct().agg(F.count("*").alias("n"))
-    )
     loops = (
         stop_times.where(F.col("trip_id").isNotNull() & F.col("stop_id").isNotNull())
         .groupBy("trip_id", "stop_id")
         .agg(F.count_distinct("stop_sequence").alias("_seqs"))
         .where(F.col("_seqs") >= 2)
-        .select("trip_id")
-        .distinct()
-        .agg(F.count("*").alias("n"))
+        .agg(F.count_distinct("trip_id").alias("loop_trips"))
     )
     combined = combine_scalars(
-        {
-            "rows": (base, "rows"),
-            "trips": (base, "trips"),
-            "_distinct_rows": (distinct_rows, "n"),
-            "_keyed": (base, "_keyed"),
-            "_distinct_keys": (distinct_keys, "n"),
-            "null_stop_sequence": (base, "null_stop_sequence"),
-            "blank_arrival": (base, "blank_arrival"),
-            "bad_arrival_clock": (base, "bad_arrival_clock"),
-            "past_midnight": (base, "past_midnight"),
-            "loop_trips": (loops, "n"),
-        }
+        [
+            (
+                base,
+                [
+                    "rows",
+                    "trips",
+                    "_distinct_rows",
+                    "_keyed",
+                    "_distinct_keys",
+                    "null_stop_sequence",
+                    "blank_arrival",
+                    "bad_arrival_clock",
+                    "past_midnight",
+                ],
+            ),
+            (loops, ["loop_trips"]),
+        ]
     )
     return combined.select(
         "rows",

@@ -272,8 +272,10 @@ def describe_columns(rows: DataFrame, cols: list[str]) -> DataFrame:
     """Count, mean, sample deviation, range and interpolated quartiles per column.
 
     The table is unpivoted to (feature, value) so one grouped aggregate covers
-    every column.  Quartiles are exact order statistics found by range
-    partitioning, so no task holds all values of a feature.
+    every column.  The values are written once, sorted by range
+    partitioning; quartiles are exact order statistics read from that copy,
+    so no task holds all values of a feature, and the moments come from the
+    same copy.
     """
     from fleet_delay.operators.quantiles import exact_quantiles
 
@@ -282,18 +284,12 @@ def describe_columns(rows: DataFrame, cols: list[str]) -> DataFrame:
             F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in cols])
         ).alias("kv")
     ).select("kv.feature", "kv.value")
-    v = F.col("value")
-    moments = stacked.groupBy("feature").agg(
-        F.count(v).alias("count"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        F.max(v).alias("max"),
-    )
-    quartiles = exact_quantiles(stacked, "feature", "value", [0.25, 0.5, 0.75])
-    return moments.join(F.broadcast(quartiles), "feature", "left").select(
+    described = exact_quantiles(stacked, "feature", "value", [0.25, 0.5, 0.75], with_moments=True)
+    # Every column gets a row, with count 0 when it holds no value.
+    names = rows.sparkSession.createDataFrame([(c,) for c in cols], "feature string")
+    return names.join(F.broadcast(described), "feature", "left").select(
         "feature",
-        "count",
+        F.coalesce(F.col("count"), F.lit(0).cast("bigint")).alias("count"),
         "mean",
         "std",
         "min",

@@ -829,6 +829,19 @@ FROM s JOIN h USING (route_id, stop_id)
 GROUP BY s.route_id, s.stop_id, passages, headways, mean_headway_minutes, std_headway_minutes
 """
 
+FEED_ENTITY_ROWS_SQL = """
+SELECT snapshot_id, fetched_at, header."timestamp" AS header_timestamp, e.id AS entity_id,
+       e.trip.trip_id AS trip_id, e.trip.route_id AS route_id, e.trip.start_date AS start_date,
+       e.trip.schedule_relationship AS schedule_relationship, e.vehicle.id AS vehicle_id,
+       e.vehicle."label" AS vehicle_label, e."position".latitude AS latitude,
+       e."position".longitude AS longitude, e."position".bearing AS bearing, e."position".speed AS speed,
+       e.current_stop_sequence AS current_stop_sequence, e.stop_id AS stop_id,
+       e.current_status AS current_status, e."timestamp" AS "timestamp",
+       timezone('US/Eastern', to_timestamp(e."timestamp")) AS datetime
+FROM (SELECT snapshot_id, fetched_at, header, unnest(entity) AS e FROM feed_snapshots)
+WHERE NOT coalesce(e.is_deleted, false)
+"""
+
 # Query name -> reference SQL, for the queries that have one.
 REFERENCE_SQL = {
     "localize_timestamps": LOCALIZED_TIMESTAMPS_SQL,
@@ -881,4 +894,5 @@ REFERENCE_SQL = {
     "match_schedule_filled": FILLED_MATCHED_ROWS_SQL,
     "encode_features": ENCODED_FEATURES_SQL,
     "stop_headways": STOP_HEADWAYS_SQL,
+    "ingest_feed_snapshots": FEED_ENTITY_ROWS_SQL,
 }

@@ -19,3 +19,12 @@ def test_matches_reference_sql(spark, medium_dir, name):
 def test_odd_rows_match_reference_sql(spark, odd_dir, name):
     job = getattr(jobs, name)
     assert_same_rows(job(spark, odd_dir), duckdb_over(odd_dir), REFERENCE_SQL[name])
+
+
+@pytest.mark.parametrize("name", ["localize_timestamps", "expected_arrival_rollover", "daily_route_delay"])
+def test_wall_clock_results_do_not_depend_on_session_zone(spark, medium_dir, name):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert_same_rows(getattr(jobs, name)(spark, medium_dir), duckdb_over(medium_dir), REFERENCE_SQL[name])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -28,3 +28,15 @@ def test_wall_clock_results_do_not_depend_on_session_zone(spark, medium_dir, nam
         assert_same_rows(getattr(jobs, name)(spark, medium_dir), duckdb_over(medium_dir), REFERENCE_SQL[name])
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+@pytest.mark.parametrize("name", ["match_schedule", "arrival_delay", "stop_headways"])
+def test_results_do_not_depend_on_partitioning(spark, medium_dir, name):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert_same_rows(getattr(jobs, name)(spark, medium_dir), duckdb_over(medium_dir), REFERENCE_SQL[name])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

@@ -25,18 +25,34 @@ from fleet_delay.sources.tables import write_table
 
 ROUTE_PARTITION = ("route_id",)
 
+# Matched columns the reports need before delays are added.
+MATCHED_REPORT_COLUMNS = [
+    "id",
+    "timestamp",
+    "route_id",
+    "trip_id",
+    "stop_id",
+    "current_status",
+    "datetime",
+    "actual_time_seconds",
+    "arrival_time",
+    "arrival_time_seconds",
+]
+
 
 def route_predictions_for(
     spark: SparkSession,
     data_dir: str,
     route_id: str | None = None,
     model_path: str | None = None,
+    narrow: bool = False,
 ) -> DataFrame:
     """Matched, featured and scored rows of one route or of every route.
 
     With a model bundle every row (unmatched ones too) is scored; without
-    one the predicted delay is the observed delay.  Raises ``ValueError``
-    when a requested route has no pings.
+    one the predicted delay is the observed delay.  With ``narrow`` (and no
+    model) only the columns the route and stop reports read are kept.
+    Raises ``ValueError`` when a requested route has no pings.
     """
     rows = inputs.matched(spark, data_dir).where(F.col("route_id").isNotNull())
     if route_id is not None:
@@ -45,6 +61,10 @@ def route_predictions_for(
             raise ValueError(f"no pings for route {route_id}")
     if not model_path:
         # Without a model only the delay features are needed.
+        if narrow:
+            # Write the matched rows once: the trip baselines and the rows
+            # they are joined back to then read that copy, not the matcher.
+            rows = inputs.materialize(rows, "route_matched", MATCHED_REPORT_COLUMNS)
         delayed = arrival_delay(rows, inputs.ROUTE_TRIP_KEYS)
         return expected_arrival(delayed.withColumn("predicted_delay_minutes", F.col("arrival_delay_minutes")))
     table = all_features(rows, trip_keys=inputs.ROUTE_TRIP_KEYS, frequency_partition=ROUTE_PARTITION)
@@ -125,7 +145,7 @@ def route_summary_for(
     The scored route rows are written once (only the report columns) and
     every part of the report reads that copy.
     """
-    rows = route_predictions_for(spark, data_dir, route_id, model_path)
+    rows = route_predictions_for(spark, data_dir, route_id, model_path, narrow=True)
     return _summary_from(inputs.materialize(rows, "route_rows", REPORT_COLUMNS))
 
 
@@ -153,7 +173,8 @@ def stop_arrivals_for(
 
     Raises ``ValueError`` when a requested stop has no rows.
     """
-    rows = route_predictions_for(spark, data_dir, route_id, model_path).where(F.col("stop_id").isNotNull())
+    rows = route_predictions_for(spark, data_dir, route_id, model_path, narrow=True)
+    rows = rows.where(F.col("stop_id").isNotNull())
     rows = inputs.materialize(rows, "stop_rows", REPORT_COLUMNS)
     if stop_id is not None:
         rows = rows.where(F.col("stop_id") == str(stop_id))

@@ -40,3 +40,30 @@ def test_stop_report_lists_in_rank_order(spark, small_dir):
         else:
             assert r.avg_delay_formatted.endswith(" minutes")
             assert abs(float(r.avg_delay_formatted.split()[0]) - r.avg_delay_minutes) <= 0.05 + 1e-9
+
+
+def test_summary_statistics_equal_route_statistics(spark, medium_dir):
+    from fleet_delay.plans import jobs
+
+    stats = jobs.route_delay_statistics(spark, medium_dir)
+    summary = reports.route_summary(spark, medium_dir).select(*stats.columns)
+    key = ["route_id"]
+    joined = summary.alias("a").join(stats.alias("b"), key)
+    assert joined.count() == stats.count() == summary.count()
+    for c in stats.columns:
+        if c in key:
+            continue
+        off = joined.where(
+            ~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
+            & ~(F.abs(F.col(f"a.{c}") - F.col(f"b.{c}")) <= F.lit(1e-9) * (F.abs(F.col(f"b.{c}")) + 1))
+        )
+        assert off.count() == 0, c
+
+
+def test_stop_report_counts_equal_route_rows(spark, medium_dir):
+    from fleet_delay.plans import inputs
+
+    rows = inputs.route_rows(spark, medium_dir).where(F.col("stop_id").isNotNull())
+    want = {(r.route_id, r.stop_id): r["count"] for r in rows.groupBy("route_id", "stop_id").count().collect()}
+    got = {(r.route_id, r.stop_id): r.observations for r in reports.stop_arrivals(spark, medium_dir).collect()}
+    assert got == want

@@ -57,10 +57,34 @@ def feature_table(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> D
     return all_features(matched(spark, data_dir, tz=tz))
 
 
+# Matched columns the route and stop reports read before delays are added.
+ROUTE_REPORT_COLUMNS = [
+    "id",
+    "timestamp",
+    "route_id",
+    "trip_id",
+    "stop_id",
+    "current_status",
+    "datetime",
+    "actual_time_seconds",
+    "arrival_time",
+    "arrival_time_seconds",
+]
+
+
+def route_matched(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Matched rows with a route, the report columns only, written once.
+
+    The trip baselines aggregate these rows and are joined back to them; the
+    written copy lets both read it instead of running the matcher twice.
+    """
+    rows = matched(spark, data_dir, tz=tz).where(F.col("route_id").isNotNull())
+    return materialize(rows, "route_matched", ROUTE_REPORT_COLUMNS)
+
+
 def route_rows(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Matched rows of every route, trip baselines within the route, fallback delay."""
-    rows = matched(spark, data_dir, tz=tz).where(F.col("route_id").isNotNull())
-    return predicted_delay_fallback(arrival_delay(rows, ROUTE_TRIP_KEYS))
+    return predicted_delay_fallback(arrival_delay(route_matched(spark, data_dir, tz), ROUTE_TRIP_KEYS))
 
 
 def route_arrivals(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:

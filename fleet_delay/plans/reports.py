@@ -25,21 +25,6 @@ from fleet_delay.sources.tables import write_table
 
 ROUTE_PARTITION = ("route_id",)
 
-# Matched columns the reports need before delays are added.
-MATCHED_REPORT_COLUMNS = [
-    "id",
-    "timestamp",
-    "route_id",
-    "trip_id",
-    "stop_id",
-    "current_status",
-    "datetime",
-    "actual_time_seconds",
-    "arrival_time",
-    "arrival_time_seconds",
-]
-
-
 def route_predictions_for(
     spark: SparkSession,
     data_dir: str,
@@ -64,7 +49,7 @@ def route_predictions_for(
         if narrow:
             # Write the matched rows once: the trip baselines and the rows
             # they are joined back to then read that copy, not the matcher.
-            rows = inputs.materialize(rows, "route_matched", MATCHED_REPORT_COLUMNS)
+            rows = inputs.materialize(rows, "route_matched", inputs.ROUTE_REPORT_COLUMNS)
         delayed = arrival_delay(rows, inputs.ROUTE_TRIP_KEYS)
         return expected_arrival(delayed.withColumn("predicted_delay_minutes", F.col("arrival_delay_minutes")))
     table = all_features(rows, trip_keys=inputs.ROUTE_TRIP_KEYS, frequency_partition=ROUTE_PARTITION)

@@ -40,7 +40,9 @@ def group_ids(links: DataFrame, folder: str) -> DataFrame:
             .distinct()
         )
         following = written(small, f"{folder}/{step}")
-        digest = [F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))]
-        if following.agg(*digest).first() == links.agg(*digest).first():
+        # Done once every id hangs on one other that hangs on none.
+        ends = following.select(F.explode(F.array(F.struct(F.col("a").alias("id"), F.lit(1).alias("hangs")), F.struct(F.col("b").alias("id"), F.lit(0).alias("hangs")))).alias("e"))
+        hanging = ends.groupBy("e.id").agg(F.sum("e.hangs").alias("up"), F.min("e.hangs").alias("low"))
+        if hanging.where("up > 1 or up = 1 and low = 0").isEmpty():
             return following.select(F.col("a").alias("id"), F.col("b").alias("group_id"))
         links = following

@@ -26,6 +26,9 @@ SIMILARITY = 0.8
 # At a similarity of 0.8 a pair shares one sketch with a chance of about 0.6,
 # and at least one of 14 with all but 1 in 400,000.
 SKETCHES = 14
+# Rounds of comparisons, and leaders of a group of candidates in the later ones.
+ROUNDS = 3
+LATER_LEADERS = 3
 
 _MULTIPLIERS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -149,6 +152,12 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).take(pa.array(linked, pa.int64()))
 
 
+def _in_shared(members: DataFrame) -> DataFrame:
+    """Rows whose sketch is that of several texts."""
+    shared = members.groupBy("sketch").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("sketch")
+    return members.join(shared, "sketch")
+
+
 def group_near_duplicates(documents: DataFrame) -> DataFrame:
     """The class of near-duplicates of each document: doc_id, class_id and n_links.
 
@@ -159,8 +168,9 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     id.  Repeated rows each keep a row.
 
     In every group of texts with the same sketch one leader is compared with the
-    others, not all pairs.  Rounds with fresh leaders follow for groups that still
-    hold several classes, until a round finds no new link.
+    others, not all pairs.  Two more rounds compare fresh leaders of the texts that
+    share two sketches, where these still belong to several classes.  Texts close
+    to the limit of similarity in a large group may stay apart.
     """
     spark = documents.sparkSession
     folder = run_folder(spark, "near_duplicates")
@@ -175,9 +185,14 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     distinct = sketches.groupBy("content_a", "content_b").agg(
         F.min("doc_id").alias("id"), F.min("sketches").alias("sketches")
     )
-    members = distinct.select("id", F.explode("sketches").alias("sketch"))
-    shared = members.groupBy("sketch").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("sketch")
-    members = written(members.join(shared, "sketch"), f"{folder}/members")
+    members = written(_in_shared(distinct.select("id", F.explode("sketches").alias("sketch"))), f"{folder}/members")
+    # Texts that share two sketches are closer than those that share one.
+    two = F.expr(
+        f"flatten(transform(sequence(0, {SKETCHES - 1}), i -> transform(array(1, 2, 3),"
+        f" j -> xxhash64(i, j, sketches[i], sketches[(i + j) % {SKETCHES}]))))"
+    )
+    candidates = distinct.join(members.select("id").distinct(), "id", "left_semi")
+    closer = written(_in_shared(candidates.select("id", F.explode(two).alias("sketch"))), f"{folder}/closer")
     shingles = written(
         texts.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(
             _shingle_rows, "id bigint, shingles array<int>"
@@ -188,19 +203,20 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     links = spark.createDataFrame([], "a bigint, b bigint")
     groups = spark.createDataFrame([], "id bigint, group_id bigint")
     tried = spark.createDataFrame([], "a bigint, b bigint")
-    number = 0
-    while True:
-        number += 1
-        classed = members.join(groups, "id", "left").select(
+    for number in range(1, ROUNDS + 1):
+        classed = (members if number == 1 else closer).join(groups, "id", "left").select(
             "sketch", "id", F.coalesce("group_id", "id").alias("group_id")
         )
+        # The first round joins most texts; what it leaves apart meets several leaders at once.
+        drawn = [
+            F.min_by(F.struct("id", "group_id"), F.xxhash64("id", "sketch", F.lit(number), F.lit(k)))
+            for k in range(1 if number == 1 else LATER_LEADERS)
+        ]
         leaders = (
             classed.groupBy("sketch")
-            .agg(
-                F.min_by(F.struct("id", "group_id"), F.xxhash64("id", "sketch", F.lit(number))).alias("leader"),
-                (F.min("group_id") < F.max("group_id")).alias("open"),
-            )
+            .agg(F.array(*drawn).alias("leaders"), (F.min("group_id") < F.max("group_id")).alias("open"))
             .where("open")
+            .select("sketch", F.explode(F.array_distinct("leaders")).alias("leader"))
             .select("sketch", F.col("leader.id").alias("leader"), F.col("leader.group_id").alias("leader_group"))
         )
         pairs = (

@@ -200,7 +200,8 @@ def approx_distinct_counts(pings: DataFrame, lg_nominal_entries: int = 14) -> Da
     """
 
     def distinct(col: str):
-        kept = F.when(F.col(col).isNotNull(), F.col(col))
+        # Sketches pass over empty text, so every value gets a character before it.
+        kept = F.concat(F.lit("="), F.col(col).cast("string"))
         return F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(kept, lg_nominal_entries)), F.lit(0))
 
     return (

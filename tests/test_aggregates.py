@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from fleet_delay.operators.aggregates import approx_distinct_counts
 from fleet_delay.operators.quantiles import exact_quantiles
+from fleet_delay.operators.ranking import next_arrivals
 from fleet_delay.plans import inputs, jobs
 from fleet_delay.sources.tables import read_table
 
@@ -74,3 +76,23 @@ def test_large_sample_cut_equals_top_k(spark, medium_dir, monkeypatch):
     monkeypatch.setattr(sampling, "TOP_K_LIMIT", 1000)
     cut = sorted(r.id for r in jobs.sample_pings(spark, medium_dir, n=12_345).select("id").collect())
     assert small == cut and len(cut) == 12_345
+
+
+def test_distinct_counts_include_empty_text(spark):
+    rows = [("r", "d", "", "t", None), ("r", "d", "v", "t", None)]
+    pings = spark.createDataFrame(rows, "route_id string, start_date string, vehicle_id string, trip_id string, stop_id string")
+    row = approx_distinct_counts(pings).first()
+    assert (row["vehicles"], row["trips"], row["stops"]) == (2, 1, 0)
+
+
+def test_arrival_text_keeps_the_wall_clock_in_any_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = spark.sql(
+            "select 'r' route_id, 's' stop_id, 1L id, timestamp_ntz'2026-03-08 02:00:00' datetime,"
+            " timestamp_ntz'2026-03-08 02:30:00' expected_arrival"
+        )
+        assert next_arrivals(rows, "2026-03-08 00:00:00").first()["expected_arrival_text"] == "2026-03-08 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

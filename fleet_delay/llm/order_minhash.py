@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,10 @@ SIMILARITY = 0.8
 # At a similarity of 0.8 a pair shares one sketch with a chance of about 0.6,
 # and at least one of 14 with all but 1 in 400,000.
 SKETCHES = 14
-# Rounds of comparisons, and leaders of a group of candidates in the later ones.
-ROUNDS = 3
-LATER_LEADERS = 3
+# Leaders of a group of candidates in every round but the first, which has one.
+LATER_LEADERS = 12
+# Rounds end once fewer than this share of the pairs compared are links.
+LEAST_YIELD = 0.001
 
 _MULTIPLIERS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -153,8 +155,8 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _in_shared(members: DataFrame) -> DataFrame:
-    """Rows whose sketch is that of several texts."""
-    shared = members.groupBy("sketch").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("sketch")
+    """Rows whose sketch is that of several texts, with the number of these texts."""
+    shared = members.groupBy("sketch").agg(F.count(F.lit(1)).alias("n_texts")).where("n_texts > 1")
     return members.join(shared, "sketch")
 
 
@@ -168,9 +170,11 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     id.  Repeated rows each keep a row.
 
     In every group of texts with the same sketch one leader is compared with the
-    others, not all pairs.  Two more rounds compare fresh leaders of the texts that
-    share two sketches, where these still belong to several classes.  Texts close
-    to the limit of similarity in a large group may stay apart.
+    others, not all pairs.  The leader is the text whose sketches the most texts
+    share: the original among its altered copies.  Further rounds compare more
+    leaders of the texts that share two sketches, where these still belong to
+    several classes, until fewer than one comparison in a thousand finds a link.  In
+    a large group, texts at the very limit of similarity may stay apart.
     """
     spark = documents.sparkSession
     folder = run_folder(spark, "near_duplicates")
@@ -186,15 +190,16 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
         F.min("doc_id").alias("id"), F.min("sketches").alias("sketches")
     )
     members = written(_in_shared(distinct.select("id", F.explode("sketches").alias("sketch"))), f"{folder}/members")
+    central = written(members.groupBy("id").agg(F.sum("n_texts").alias("central")), f"{folder}/central")
     # Texts that share two sketches are closer than those that share one.
     two = F.expr(
         f"flatten(transform(sequence(0, {SKETCHES - 1}), i -> transform(array(1, 2, 3),"
         f" j -> xxhash64(i, j, sketches[i], sketches[(i + j) % {SKETCHES}]))))"
     )
-    candidates = distinct.join(members.select("id").distinct(), "id", "left_semi")
+    candidates = distinct.join(central.select("id"), "id", "left_semi")
     closer = written(_in_shared(candidates.select("id", F.explode(two).alias("sketch"))), f"{folder}/closer")
     shingles = written(
-        texts.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(
+        texts.join(central.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").mapInArrow(
             _shingle_rows, "id bigint, shingles array<int>"
         ).dropDuplicates(["id"]),
         f"{folder}/shingles",
@@ -203,15 +208,17 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     links = spark.createDataFrame([], "a bigint, b bigint")
     groups = spark.createDataFrame([], "id bigint, group_id bigint")
     tried = spark.createDataFrame([], "a bigint, b bigint")
-    for number in range(1, ROUNDS + 1):
-        classed = (members if number == 1 else closer).join(groups, "id", "left").select(
-            "sketch", "id", F.coalesce("group_id", "id").alias("group_id")
+    for number in count(1):
+        classed = (
+            (members if number == 1 else closer)
+            .join(central, "id")
+            .join(groups, "id", "left")
+            .select("sketch", "id", "central", F.coalesce("group_id", "id").alias("group_id"))
         )
-        # The first round joins most texts; what it leaves apart meets several leaders at once.
-        drawn = [
-            F.min_by(F.struct("id", "group_id"), F.xxhash64("id", "sketch", F.lit(number), F.lit(k)))
-            for k in range(1 if number == 1 else LATER_LEADERS)
-        ]
+        text = F.struct("id", "group_id")
+        drawn = [F.max_by(text, F.struct("central", "id"))]
+        if number > 1:
+            drawn += [F.min_by(text, F.xxhash64("id", F.lit(number), F.lit(k))) for k in range(1, LATER_LEADERS)]
         leaders = (
             classed.groupBy("sketch")
             .agg(F.array(*drawn).alias("leaders"), (F.min("group_id") < F.max("group_id")).alias("open"))
@@ -234,13 +241,17 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
             .mapInArrow(_verify, "a bigint, b bigint"),
             f"{folder}/links_{number}",
         )
-        if fresh.isEmpty():
+        found, compared = fresh.count(), pairs.count()
+        if not found:
             break
         links, tried = links.union(fresh), tried.union(pairs)
-        groups = group_ids(links, f"{folder}/groups_{number}")
+        joined = fresh.union(groups.select(F.col("id").alias("a"), F.col("group_id").alias("b")))
+        groups = group_ids(joined, f"{folder}/groups_{number}")
+        if number > 1 and found < LEAST_YIELD * compared:
+            break
 
     degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n_links"))
-    found = (
+    classed_texts = (
         distinct.select("content_a", "content_b", "id")
         .join(groups, "id", "left")
         .join(degrees, "id", "left")
@@ -248,7 +259,7 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     )
     classes = (
         sketches.select("doc_id", "content_a", "content_b")
-        .join(found, ["content_a", "content_b"])
+        .join(classed_texts, ["content_a", "content_b"])
         .groupBy("doc_id")
         .agg(F.min("class_id").alias("class_id"), F.max("n_links").alias("n_links"))
     )

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleet_delay.operators.quantiles import exact_quantiles
+from fleet_delay.session import run_folder
 
 # On-time band of the reports, in minutes either side of zero.
 ON_TIME_MINUTES = 1.0
@@ -229,12 +231,15 @@ def histogram(rows: DataFrame, col: str, bins: int = HISTOGRAM_BINS) -> DataFram
 
     Bin b covers [lo + (b-1)w, lo + bw), the last bin also holding the
     maximum; an empty range is widened by 0.5 each way.  Always ``bins`` rows,
-    empty bins counting 0; no rows when the column has no value.  The range is
-    one collected row; counting is a grouped aggregate.
+    empty bins counting 0; no rows when the column has no value.  Each distinct
+    value is counted once and stored; range and bins both follow from that.
     """
     spark = rows.sparkSession
+    path = run_folder(spark, "histogram")
+    rows.where(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("_copies")).write.parquet(path)
+    values = spark.read.parquet(path)
     schema = "bin int, lower double, upper double, count bigint"
-    rng = value_range(rows, col)
+    rng = value_range(values, col)
     if rng is None:
         return spark.createDataFrame([], schema)
     lo, hi = rng
@@ -243,7 +248,7 @@ def histogram(rows: DataFrame, col: str, bins: int = HISTOGRAM_BINS) -> DataFram
     width = (hi - lo) / bins
     x = F.col(col)
     b = F.least(F.floor((x - F.lit(lo)) / F.lit(width)).cast("int") + 1, F.lit(bins))
-    counts = rows.where(x.isNotNull()).select(b.alias("bin")).groupBy("bin").agg(F.count("*").alias("count"))
+    counts = values.groupBy(b.alias("bin")).agg(F.sum("_copies").alias("count"))
     edges = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).withColumns(
         {
             "lower": F.lit(lo) + (F.col("bin") - 1) * F.lit(width),
@@ -273,13 +278,11 @@ def describe_columns(rows: DataFrame, cols: list[str]) -> DataFrame:
     """Count, mean, sample deviation, range and interpolated quartiles per column.
 
     The table is unpivoted to (feature, value) so one grouped aggregate covers
-    every column.  The values are written once, sorted by range
-    partitioning; quartiles are exact order statistics read from that copy,
+    every column.  The distinct values are written once with their counts, in
+    range partitions; quartiles are exact order statistics read from that copy,
     so no task holds all values of a feature, and the moments come from the
     same copy.
     """
-    from fleet_delay.operators.quantiles import exact_quantiles
-
     stacked = rows.select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in cols])

@@ -9,7 +9,7 @@ back, which adaptive execution broadcasts when the per-trip table is small.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleet_delay.functions.timestamps import add_minutes_exact, add_seconds, date_midnight
@@ -148,11 +148,11 @@ def expected_arrival(rows: DataFrame, rollover: bool = False) -> DataFrame:
     )
 
 
-def service_day_delay(rows: DataFrame) -> DataFrame:
+def service_day_delay(rows: DataFrame, required: str = "route_id") -> DataFrame:
     """Schedule delay against the call's clock on the ping's service day.
 
-    Keeps rows with a route, a wall clock, an arrival second and a valid
-    ``start_date``; ``delay_seconds`` is the wall-clock difference between the
+    Keeps rows with a value in ``required``, a wall clock, an arrival second and
+    a valid ``start_date``; ``delay_seconds`` is the wall-clock difference between the
     ping and service-day midnight plus the arrival second, so 24:10:00 falls
     on the next calendar day.
     """
@@ -161,6 +161,41 @@ def service_day_delay(rows: DataFrame) -> DataFrame:
     delay = days * SECONDS_PER_DAY + F.col("actual_time_seconds").cast("bigint") - F.col("arrival_time_seconds")
     return (
         rows.withColumn("service_date", service_date)
-        .where(all_not_null("route_id", "datetime", "arrival_time_seconds", "service_date"))
+        .where(all_not_null(required, "datetime", "arrival_time_seconds", "service_date"))
         .withColumn("delay_seconds", delay)
     )
+
+
+def nearest_call_of_each_ping(matches: DataFrame) -> DataFrame:
+    """One row per ping id: of the calls it matches, the one with the smallest delay either way."""
+    timed = service_day_delay(matches, required="stop_sequence")
+    nearest = F.min(
+        F.struct(
+            F.abs("delay_seconds").alias("off_schedule"),
+            "arrival_time_seconds",
+            F.col("stop_sequence").cast("bigint").alias("stop_sequence"),
+            "delay_seconds",
+            "service_date",
+            "timestamp",
+            "route_id",
+            "trip_id",
+            "stop_id",
+        )
+    )
+    return timed.groupBy("id").agg(nearest.alias("call")).select("id", "call.*")
+
+
+def trip_delay_profile(matches: DataFrame) -> DataFrame:
+    """Per trip, service day and stop sequence: the mean delay and its change since the previous stop seen."""
+    along_trip = Window.partitionBy("trip_id", "service_date").orderBy("stop_sequence")
+    return (
+        nearest_call_of_each_ping(matches)
+        .groupBy("trip_id", "service_date", "stop_sequence")
+        .agg(
+            F.min("stop_id").alias("stop_id"),
+            F.count("*").alias("pings"),
+            (F.avg("delay_seconds") / 60).alias("delay_minutes"),
+        )
+        .withColumn("previous_stop_sequence", F.lag("stop_sequence").over(along_trip))
+        .withColumn("delay_change_minutes", F.col("delay_minutes") - F.lag("delay_minutes").over(along_trip))
+    )

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleet_delay.operators.delays import nearest_call_of_each_ping
 from fleet_delay.operators.joins import all_not_null
 
 # A headway under this share of the stop's mean headway counts as bunched.
@@ -70,3 +71,31 @@ def headway_regularity(pings: DataFrame, bunching_share: float = BUNCHING_SHARE)
             "bunched_pct",
         )
     )
+
+
+def headways_against_timetable(matches: DataFrame) -> DataFrame:
+    """Per route and stop: mean headway of consecutive vehicles, that of the same trips in the timetable, and the mean gap.
+
+    A trip passes a stop at its first ping there on a service day.  Trips that
+    were never seen at the stop count in neither spacing.
+    """
+    place = ["route_id", "stop_id", "service_date"]
+    passed = (
+        nearest_call_of_each_ping(matches)
+        .where(all_not_null("route_id"))
+        .groupBy(*place, "trip_id", "stop_sequence")
+        .agg(F.min("timestamp").alias("passed_at"), F.min("arrival_time_seconds").alias("scheduled_at"))
+    )
+    in_time = Window.partitionBy(*place).orderBy("passed_at", "scheduled_at", "trip_id", "stop_sequence")
+    headway, scheduled = ((F.col(c) - F.lag(c).over(in_time)) for c in ("passed_at", "scheduled_at"))
+    return (
+        passed.select("route_id", "stop_id", headway.alias("headway"), scheduled.alias("scheduled"))
+        .where("headway is not null")
+        .groupBy("route_id", "stop_id")
+        .agg(
+            F.count("*").alias("headways"),
+            (F.avg("headway") / 60).alias("mean_headway_minutes"),
+            (F.avg("scheduled") / 60).alias("mean_scheduled_headway_minutes"),
+            (F.avg(F.abs(F.col("headway") - F.col("scheduled"))) / 60).alias("mean_abs_deviation_minutes"),
+        )
+    )

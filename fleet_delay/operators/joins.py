@@ -8,9 +8,6 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Number of shuffle buckets over which rows with a null join key are spread.
-NULL_KEY_SPREAD = 1024
-
 _SALT = "_null_key_salt"
 
 
@@ -25,17 +22,15 @@ def left_join_on_keys(
     A left row with a null key can never match, but a plain hash join still
     sends all such rows to the one partition that null hashes to.  Here they
     get a deterministic salt from ``spread_by`` (default: all left columns),
-    while right rows carry salt 0, so the rows spread over
-    ``NULL_KEY_SPREAD`` partitions and still find no partner.  Hot non-null
+    while right rows carry salt 0, so the rows spread over all
+    partitions and still find no partner.  Hot non-null
     keys are left to adaptive execution, which splits skewed partitions.
 
     The result has the left columns in order, then the right non-key columns.
     """
     any_null = reduce(or_, [F.col(k).isNull() for k in keys])
     spread_cols = spread_by or left.columns
-    salt = F.when(any_null, F.pmod(F.xxhash64(*spread_cols), F.lit(NULL_KEY_SPREAD)) + 1).otherwise(
-        F.lit(0).cast("bigint")
-    )
+    salt = F.when(any_null, F.xxhash64(*spread_cols)).otherwise(F.lit(0).cast("bigint"))
     salted_left = left.withColumn(_SALT, salt)
     salted_right = right.withColumn(_SALT, F.lit(0).cast("bigint"))
     joined = salted_left.join(salted_right, on=[*keys, _SALT], how="left")

@@ -34,12 +34,17 @@ from fleet_delay.operators.delays import (
     predicted_delay_fallback as add_fallback,
 )
 from fleet_delay.operators.delays import service_day_delay
-from fleet_delay.operators.headways import headway_regularity
+from fleet_delay.operators.delays import (
+    trip_delay_profile as delay_profile,
+)
+from fleet_delay.operators.dwell import dwell_times
+from fleet_delay.operators.headways import headway_regularity, headways_against_timetable
 from fleet_delay.operators.sampling import sample_distinct
 from fleet_delay.plans import inputs
 from fleet_delay.schema import POSITION_COLUMNS, STOP_TIMES_COLUMNS
 from fleet_delay.session import run_folder
 from fleet_delay.sources.dumps import ingest_dumps, read_dump_lines
+from fleet_delay.sources.positions import read_positions
 from fleet_delay.sources.snapshots import unnest_snapshots
 from fleet_delay.sources.tables import read_table
 from fleet_delay.sources.timetable import load_timetable as read_timetable
@@ -481,3 +486,18 @@ def scheduled_arrival_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def stop_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route and stop: spacing of consecutive trips and how often they bunch."""
     return headway_regularity(inputs.distinct_pings(spark, data_dir))
+
+
+def stop_headway_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route and stop: spacing of consecutive vehicles against the timetable's spacing of the same trips."""
+    return headways_against_timetable(_direct(spark, data_dir))
+
+
+def trip_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trip and service day: delay at each stop and its change from the previous one."""
+    return delay_profile(_direct(spark, data_dir))
+
+
+def vehicle_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stop: how long vehicles stand there."""
+    return dwell_times(read_positions(spark, data_dir))

@@ -829,6 +829,75 @@ FROM s JOIN h USING (route_id, stop_id)
 GROUP BY s.route_id, s.stop_id, passages, headways, mean_headway_minutes, std_headway_minutes
 """
 
+# Each distinct ping with the matching call that is nearest in time.
+_NEAREST_CALLS = f"""{BASE_CTES},
+timed AS (
+  SELECT p.id, p.route_id, p.trip_id, p.stop_id, p."timestamp" AS seen_at, c.stop_sequence, c.arrival_time_seconds,
+         CAST(try_strptime(p.start_date, '%Y%m%d') AS DATE) AS service_date, p.datetime, p.actual_time_seconds
+  FROM pings p JOIN calls c ON p.trip_id = c.trip_id AND p.stop_id = c.stop_id
+  WHERE regexp_full_match(p.start_date, '[0-9]{{8}}')
+),
+delayed AS (
+  SELECT *, (CAST(datetime AS DATE) - service_date) * 86400 + actual_time_seconds - arrival_time_seconds
+              AS delay_seconds
+  FROM timed
+  WHERE datetime IS NOT NULL AND stop_sequence IS NOT NULL AND arrival_time_seconds IS NOT NULL
+    AND service_date IS NOT NULL
+),
+nearest AS (
+  SELECT * FROM delayed
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY abs(delay_seconds), arrival_time_seconds, stop_sequence) = 1
+)"""
+
+TRIP_DELAY_PROFILE_SQL = f"""
+WITH {_NEAREST_CALLS},
+s AS (
+  SELECT trip_id, service_date, CAST(stop_sequence AS BIGINT) AS stop_sequence, min(stop_id) AS stop_id,
+         count(*) AS pings, avg(delay_seconds) / 60 AS delay_minutes
+  FROM nearest GROUP BY ALL
+)
+SELECT *, lag(stop_sequence) OVER w AS previous_stop_sequence,
+       delay_minutes - lag(delay_minutes) OVER w AS delay_change_minutes
+FROM s WINDOW w AS (PARTITION BY trip_id, service_date ORDER BY stop_sequence)
+"""
+
+TIMETABLE_HEADWAYS_SQL = f"""
+WITH {_NEAREST_CALLS},
+p AS (
+  SELECT route_id, stop_id, service_date, trip_id, stop_sequence, min(seen_at) AS t, min(arrival_time_seconds) AS s
+  FROM nearest WHERE route_id IS NOT NULL GROUP BY ALL
+),
+h AS (
+  SELECT route_id, stop_id, t - lag(t) OVER w AS headway, s - lag(s) OVER w AS scheduled
+  FROM p WINDOW w AS (PARTITION BY route_id, stop_id, service_date ORDER BY t, s, trip_id, stop_sequence)
+)
+SELECT route_id, stop_id, count(*) AS headways, avg(headway) / 60 AS mean_headway_minutes,
+       avg(scheduled) / 60 AS mean_scheduled_headway_minutes,
+       avg(abs(headway - scheduled)) / 60 AS mean_abs_deviation_minutes
+FROM h WHERE headway IS NOT NULL GROUP BY ALL
+"""
+
+# A stay's reports keep the same distance between their place among all of the
+# vehicle's reports and their place among those of the same stop and status.
+STOP_DWELL_SQL = """
+WITH d AS (
+  SELECT DISTINCT id, vehicle_id, "timestamp" AS t, stop_id, current_status FROM vehicle_positions
+  WHERE vehicle_id IS NOT NULL AND "timestamp" IS NOT NULL AND stop_id IS NOT NULL AND current_status IS NOT NULL
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY t, id)
+          - row_number() OVER (PARTITION BY vehicle_id, stop_id, current_status ORDER BY t, id) AS stay
+  FROM d
+),
+s AS (
+  SELECT stop_id, nullif(max(t) - min(t), 0) AS dwell FROM r
+  WHERE current_status = 'STOPPED_AT' GROUP BY vehicle_id, stop_id, stay
+)
+SELECT stop_id, count(*) AS stays, count(dwell) AS timed_stays, avg(dwell) AS mean_dwell_seconds,
+       median(dwell) AS median_dwell_seconds, max(dwell) AS max_dwell_seconds
+FROM s GROUP BY stop_id
+"""
+
 FEED_ENTITY_ROWS_SQL = """
 SELECT snapshot_id, fetched_at, header."timestamp" AS header_timestamp, e.id AS entity_id,
        e.trip.trip_id AS trip_id, e.trip.route_id AS route_id, e.trip.start_date AS start_date,
@@ -894,5 +963,8 @@ REFERENCE_SQL = {
     "match_schedule_filled": FILLED_MATCHED_ROWS_SQL,
     "encode_features": ENCODED_FEATURES_SQL,
     "stop_headways": STOP_HEADWAYS_SQL,
+    "stop_headway_regularity": TIMETABLE_HEADWAYS_SQL,
+    "trip_delay_profile": TRIP_DELAY_PROFILE_SQL,
+    "vehicle_dwell_times": STOP_DWELL_SQL,
     "ingest_feed_snapshots": FEED_ENTITY_ROWS_SQL,
 }

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from fleet_delay.operators import sampling
 from fleet_delay.operators.aggregates import approx_distinct_counts
 from fleet_delay.operators.quantiles import exact_quantiles
 from fleet_delay.operators.ranking import next_arrivals
@@ -69,13 +71,21 @@ def test_sample_is_exact_size_and_repeatable(spark, medium_dir):
     assert everything == read_table(spark, medium_dir, "vehicle_positions").select("id").distinct().count()
 
 
-def test_large_sample_cut_equals_top_k(spark, medium_dir, monkeypatch):
-    from fleet_delay.operators import sampling
+def test_sample_holds_the_lowest_hashes(spark, medium_dir):
+    ids = read_table(spark, medium_dir, "vehicle_positions").select("id").distinct()
+    ranked = ids.orderBy(sampling.unit_hash(sampling.SAMPLE_SALT, 42, "id"), "id")
+    for n in (1, 12_345):
+        drawn = jobs.sample_pings(spark, medium_dir, n=n).select("id")
+        assert sorted(r.id for r in drawn.collect()) == sorted(r.id for r in ranked.limit(n).collect())
 
-    small = sorted(r.id for r in jobs.sample_pings(spark, medium_dir, n=12_345).select("id").collect())
-    monkeypatch.setattr(sampling, "TOP_K_LIMIT", 1000)
-    cut = sorted(r.id for r in jobs.sample_pings(spark, medium_dir, n=12_345).select("id").collect())
-    assert small == cut and len(cut) == 12_345
+
+def test_a_repeated_value_is_one_row_of_the_quantile_table(spark):
+    values = spark.range(10_000).selectExpr("'g' g", "if(id < 9000, 7.0D, cast(id as double)) v")
+    row = exact_quantiles(values, "g", "v", [0.5, 0.95], partitions=4, with_moments=True).first()
+    expected = np.where(np.arange(10_000) < 9000, 7.0, np.arange(10_000))
+    assert row["quantiles"] == pytest.approx(np.quantile(expected, [0.5, 0.95]).tolist())
+    assert (row["count"], row["min"], row["max"]) == (10_000, 7.0, 9999.0)
+    assert (row["mean"], row["std"]) == pytest.approx((expected.mean(), expected.std(ddof=1)))
 
 
 def test_distinct_counts_include_empty_text(spark):

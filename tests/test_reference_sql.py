@@ -15,7 +15,19 @@ def test_matches_reference_sql(spark, medium_dir, name):
     assert_same_rows(job(spark, medium_dir), duckdb_over(medium_dir), REFERENCE_SQL[name])
 
 
-@pytest.mark.parametrize("name", ["match_schedule", "arrival_delay", "validate_positions", "validate_timetable", "dedupe_schedule"])
+ON_ODD_ROWS = [
+    "match_schedule",
+    "arrival_delay",
+    "validate_positions",
+    "validate_timetable",
+    "dedupe_schedule",
+    "stop_headway_regularity",
+    "trip_delay_profile",
+    "vehicle_dwell_times",
+]
+
+
+@pytest.mark.parametrize("name", ON_ODD_ROWS)
 def test_odd_rows_match_reference_sql(spark, odd_dir, name):
     job = getattr(jobs, name)
     assert_same_rows(job(spark, odd_dir), duckdb_over(odd_dir), REFERENCE_SQL[name])

@@ -30,7 +30,7 @@ SKETCHES = 14
 # Leaders of a group of candidates in every round but the first, which has one.
 LATER_LEADERS = 12
 # Rounds end once fewer than this share of the pairs compared are links.
-LEAST_YIELD = 0.001
+LEAST_YIELD = 0.0005
 
 _MULTIPLIERS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -160,6 +160,19 @@ def _in_shared(members: DataFrame) -> DataFrame:
     return members.join(shared, "sketch")
 
 
+def _sketch_pairs(texts: DataFrame, number: int) -> DataFrame:
+    """Each sketch of every text together with another one, a different one for each of six numbers.
+
+    Texts that share two sketches are closer than those that share one.
+    """
+    apart = 1 + (number - 1) % 6
+    both = F.expr(
+        f"transform(sequence(0, {SKETCHES - 1}),"
+        f" i -> xxhash64(i, {apart}, sketches[i], sketches[(i + {apart}) % {SKETCHES}]))"
+    )
+    return texts.select("id", F.explode(both).alias("sketch"))
+
+
 def group_near_duplicates(documents: DataFrame) -> DataFrame:
     """The class of near-duplicates of each document: doc_id, class_id and n_links.
 
@@ -173,7 +186,7 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     others, not all pairs.  The leader is the text whose sketches the most texts
     share: the original among its altered copies.  Further rounds compare more
     leaders of the texts that share two sketches, where these still belong to
-    several classes, until fewer than one comparison in a thousand finds a link.  In
+    several classes, until fewer than one comparison in two thousand finds a link.  In
     a large group, texts at the very limit of similarity may stay apart.
     """
     spark = documents.sparkSession
@@ -191,13 +204,9 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     )
     members = written(_in_shared(distinct.select("id", F.explode("sketches").alias("sketch"))), f"{folder}/members")
     central = written(members.groupBy("id").agg(F.sum("n_texts").alias("central")), f"{folder}/central")
-    # Texts that share two sketches are closer than those that share one.
-    two = F.expr(
-        f"flatten(transform(sequence(0, {SKETCHES - 1}), i -> transform(array(1, 2, 3),"
-        f" j -> xxhash64(i, j, sketches[i], sketches[(i + j) % {SKETCHES}]))))"
+    candidates = written(
+        distinct.select("id", "sketches").join(central.select("id"), "id", "left_semi"), f"{folder}/candidates"
     )
-    candidates = distinct.join(central.select("id"), "id", "left_semi")
-    closer = written(_in_shared(candidates.select("id", F.explode(two).alias("sketch"))), f"{folder}/closer")
     shingles = written(
         texts.join(central.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").mapInArrow(
             _shingle_rows, "id bigint, shingles array<int>"
@@ -210,7 +219,7 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     tried = spark.createDataFrame([], "a bigint, b bigint")
     for number in count(1):
         classed = (
-            (members if number == 1 else closer)
+            (members if number == 1 else _in_shared(_sketch_pairs(candidates, number - 1)))
             .join(central, "id")
             .join(groups, "id", "left")
             .select("sketch", "id", "central", F.coalesce("group_id", "id").alias("group_id"))

@@ -3,7 +3,8 @@
 A text is a row of shingles of five words, each labelled with its occurrence in
 the text.  A sketch takes the two shingles with the smallest hashes and keeps
 their order in the text, so moved passages change it.  Texts that share a sketch
-are candidates; an alignment decides.
+are candidates; an alignment decides.  Where many texts share a sketch, their rare
+shingles tell which of them can be similar.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +27,11 @@ SIMILARITY = 0.8
 # At a similarity of 0.8 a pair shares one sketch with a chance of about 0.6,
 # and at least one of 14 with all but 1 in 400,000.
 SKETCHES = 14
-# Leaders of a group of candidates in every round but the first, which has one.
-LATER_LEADERS = 12
-# Rounds end once fewer than this share of the pairs compared are links.
-LEAST_YIELD = 0.0005
+# Shingles are counted by this many bits of their hash to tell rare from common ones.
+COUNT_BITS = 20
+_ROWS_AT_ONCE = 200_000
+# Smallest lengths of the classes of length, each up to 5 % longer than the last.
+_LENGTHS = np.unique(np.ceil(1.05 ** np.arange(460)).astype(np.int64))
 
 _MULTIPLIERS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -160,17 +161,98 @@ def _in_shared(members: DataFrame) -> DataFrame:
     return members.join(shared, "sketch")
 
 
-def _sketch_pairs(texts: DataFrame, number: int) -> DataFrame:
-    """Each sketch of every text together with another one, a different one for each of six numbers.
+def _least_matches(left: int, right: int) -> int:
+    """Shingles that texts of these lengths must have in common to be linked."""
+    return math.ceil(SIMILARITY / (1 + SIMILARITY) * (left + right) - 1e-6)
 
-    Texts that share two sketches are closer than those that share one.
+
+def rare_heads(length: int) -> Iterator[tuple[int, int, bool, int]]:
+    """How many of a text's rarest shingles to look up for partners of each class of length.
+
+    Yields the classes of the shorter and the longer text of a pair, whether this
+    text is the longer one, and the number.  If two texts are linked, the rarest
+    shingle that they share is among these in both: any later one would leave too
+    few shingles to match.
     """
-    apart = 1 + (number - 1) % 6
-    both = F.expr(
-        f"transform(sequence(0, {SKETCHES - 1}),"
-        f" i -> xxhash64(i, {apart}, sketches[i], sketches[(i + {apart}) % {SKETCHES}]))"
+    own = int(np.searchsorted(_LENGTHS, length, side="right")) - 1
+    longest, shortest = math.floor(length / SIMILARITY + 1e-6), math.ceil(length * SIMILARITY - 1e-6)
+    for other in range(own, int(np.searchsorted(_LENGTHS, longest, side="right"))):
+        yield own, other, False, length - _least_matches(length, max(length, int(_LENGTHS[other]))) + 1
+    for other in range(int(np.searchsorted(_LENGTHS, shortest, side="right")) - 1, own + 1):
+        yield other, own, True, length - _least_matches(length, max(shortest, int(_LENGTHS[other]))) + 1
+
+
+def _rare_rows(texts: DataFrame) -> DataFrame:
+    """Each text (id, group_id, shingles) under its rarest shingles: key, id, group_id, longer, length and place."""
+    slot = F.expr(f"shiftrightunsigned(shingle, {32 - COUNT_BITS})")
+    counted = texts.select(F.explode("shingles").alias("shingle")).groupBy(slot.alias("slot")).count().toArrow()
+    counts = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+    counts[counted.column("slot").to_numpy()] = counted.column("count").to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
+
+    def together(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        columns = [pa.array(np.concatenate(column)) for column in zip(*found, strict=True)]
+        return pa.RecordBatch.from_arrays(columns, ["key", "place", "id", "group_id", "longer", "length"])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = shared.value
+        for batch in batches:
+            ids, groups = (batch.column(name).to_numpy() for name in ("id", "group_id"))
+            found: list[tuple[np.ndarray, ...]] = []
+            held = 0
+            for k, row in enumerate(batch.column("shingles")):
+                own = np.unique(row.values.to_numpy().view(np.uint32))
+                often = counts[own >> np.uint32(32 - COUNT_BITS)]
+                own, lone = own[np.argsort(often, kind="stable")].astype(np.uint64), int((often == 1).sum())
+                length = len(row.values)
+                for low, high, longer, head in rare_heads(length):
+                    # A shingle that no other text has finds no partner.
+                    places = np.arange(lone, min(head, len(own)), dtype=np.int32)
+                    keys = mix(own[places] + np.uint64(low << 32 | high << 48)).view(np.int64)
+                    same = (np.full(len(places), x) for x in (ids[k], groups[k], longer, np.int32(length)))
+                    found.append((keys, places, *same))
+                    held += len(places)
+                if held > _ROWS_AT_ONCE:
+                    yield together(found)
+                    found, held = [], 0
+            if found:
+                yield together(found)
+
+    return texts.mapInArrow(rows, "key bigint, place int, id bigint, group_id bigint, longer boolean, length int")
+
+
+def _possible_pairs(texts: DataFrame, folder: str) -> DataFrame:
+    """All pairs (a, b) of ``texts`` of different groups that can be similar, by their rarest common shingle."""
+    rows = written(_rare_rows(texts), f"{folder}/rare")
+    # Texts of a key's largest group are compared with those outside it only.
+    main = (
+        rows.groupBy("key", "group_id")
+        .count()
+        .groupBy("key")
+        .agg(F.max_by("group_id", F.struct("count", "group_id")).alias("main"), F.count(F.lit(1)).alias("n_groups"))
+        .where("n_groups > 1")
+        .select("key", "main")
+    )
+    rows = written(rows.join(main, "key"), f"{folder}/open")
+    left, right = rows.where("group_id <> main").alias("l"), rows.alias("r")
+    least = SIMILARITY / (1 + SIMILARITY)
+    return (
+        left.join(right, "key")
+        .where("l.group_id <> r.group_id and l.longer <> r.longer")
+        .where(f"least(l.length - l.place, r.length - r.place) >= {least} * (l.length + r.length) - 1e-6")
+        .select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b"))
+        .distinct()
+    )
+
+
+def _linked(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose texts are similar."""
+    return (
+        pairs.join(shingles.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
+        .join(shingles.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
+        .select("a", "b", "left", "right")
+        .mapInArrow(_verify, "a bigint, b bigint")
     )
-    return texts.select("id", F.explode(both).alias("sketch"))
 
 
 def group_near_duplicates(documents: DataFrame) -> DataFrame:
@@ -183,11 +265,9 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     id.  Repeated rows each keep a row.
 
     In every group of texts with the same sketch one leader is compared with the
-    others, not all pairs.  The leader is the text whose sketches the most texts
-    share: the original among its altered copies.  Further rounds compare more
-    leaders of the texts that share two sketches, where these still belong to
-    several classes, until fewer than one comparison in two thousand finds a link.  In
-    a large group, texts at the very limit of similarity may stay apart.
+    others first.  The leader is the text whose sketches the most texts share: the
+    original among its altered copies.  Texts of groups that then still hold several
+    classes are compared with every text of another class that can be similar.
     """
     spark = documents.sparkSession
     folder = run_folder(spark, "near_duplicates")
@@ -204,9 +284,6 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     )
     members = written(_in_shared(distinct.select("id", F.explode("sketches").alias("sketch"))), f"{folder}/members")
     central = written(members.groupBy("id").agg(F.sum("n_texts").alias("central")), f"{folder}/central")
-    candidates = written(
-        distinct.select("id", "sketches").join(central.select("id"), "id", "left_semi"), f"{folder}/candidates"
-    )
     shingles = written(
         texts.join(central.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").mapInArrow(
             _shingle_rows, "id bigint, shingles array<int>"
@@ -214,50 +291,19 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
         f"{folder}/shingles",
     )
 
-    links = spark.createDataFrame([], "a bigint, b bigint")
-    groups = spark.createDataFrame([], "id bigint, group_id bigint")
-    tried = spark.createDataFrame([], "a bigint, b bigint")
-    for number in count(1):
-        classed = (
-            (members if number == 1 else _in_shared(_sketch_pairs(candidates, number - 1)))
-            .join(central, "id")
-            .join(groups, "id", "left")
-            .select("sketch", "id", "central", F.coalesce("group_id", "id").alias("group_id"))
-        )
-        text = F.struct("id", "group_id")
-        drawn = [F.max_by(text, F.struct("central", "id"))]
-        if number > 1:
-            drawn += [F.min_by(text, F.xxhash64("id", F.lit(number), F.lit(k))) for k in range(1, LATER_LEADERS)]
-        leaders = (
-            classed.groupBy("sketch")
-            .agg(F.array(*drawn).alias("leaders"), (F.min("group_id") < F.max("group_id")).alias("open"))
-            .where("open")
-            .select("sketch", F.explode(F.array_distinct("leaders")).alias("leader"))
-            .select("sketch", F.col("leader.id").alias("leader"), F.col("leader.group_id").alias("leader_group"))
-        )
-        pairs = (
-            classed.join(leaders, "sketch")
-            .where("group_id <> leader_group")
-            .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
-            .distinct()
-            .join(tried, ["a", "b"], "left_anti")
-        )
-        pairs = written(pairs, f"{folder}/pairs_{number}")
-        fresh = written(
-            pairs.join(shingles.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(shingles.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
-            .select("a", "b", "left", "right")
-            .mapInArrow(_verify, "a bigint, b bigint"),
-            f"{folder}/links_{number}",
-        )
-        found, compared = fresh.count(), pairs.count()
-        if not found:
-            break
-        links, tried = links.union(fresh), tried.union(pairs)
-        joined = fresh.union(groups.select(F.col("id").alias("a"), F.col("group_id").alias("b")))
-        groups = group_ids(joined, f"{folder}/groups_{number}")
-        if number > 1 and found < LEAST_YIELD * compared:
-            break
+    leaders = members.join(central, "id").groupBy("sketch").agg(F.max_by("id", F.struct("central", "id")).alias("leader"))
+    led = members.join(leaders, "sketch").where("id <> leader")
+    led = led.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+    first = written(_linked(written(led, f"{folder}/led"), shingles), f"{folder}/first_links")
+    groups = group_ids(first, f"{folder}/first_groups")
+
+    classed = members.join(groups, "id", "left").select("sketch", "id", F.coalesce("group_id", "id").alias("group_id"))
+    several = classed.groupBy("sketch").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high")).where("low < high")
+    apart = classed.join(several, "sketch", "left_semi").select("id", "group_id").distinct()
+    apart = written(shingles.join(apart, "id"), f"{folder}/apart")
+    pairs = written(_possible_pairs(apart, folder), f"{folder}/pairs")
+    links = first.union(written(_linked(pairs, shingles), f"{folder}/links"))
+    groups = group_ids(links, f"{folder}/groups")
 
     degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n_links"))
     classed_texts = (

@@ -120,6 +120,14 @@ def hash_words(
     return mix(hashes), starts, ends, np.searchsorted(starts, offsets)
 
 
+def count_words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Number of words of each text."""
+    if not len(data):
+        return np.zeros(len(offsets) - 1, dtype=np.int64)
+    starts, _ = _runs(_IS_WORD[_LOWER[data]], offsets[:-1][offsets[:-1] < len(data)])
+    return np.diff(np.searchsorted(starts, offsets))
+
+
 def hash_runs(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of each window of ``size`` consecutive words, by its first word."""
     count = max(len(words) - size + 1, 0)

@@ -25,7 +25,7 @@ from fleet_delay.llm.linked_groups import written
 from fleet_delay.session import run_folder
 
 TABLES = 4
-PROBES = 16
+PROBES = 32
 # Most queries, about, that travel to the tasks at once.
 QUERY_BLOCK = 50_000
 

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from fleet_delay.llm import (
     fertility,
     hash_tree,
+    impact_treap,
     language_id,
     license_scan,
+    nearest_vectors,
     order_minhash,
     piece_encoding,
     secret_scan,
@@ -85,3 +87,15 @@ def judge_quality(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def group_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of near-duplicates of every document."""
     return order_minhash.group_near_duplicates(_read(spark, data_dir, "documents"))
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by shared terms."""
+    index = impact_treap.build_index(_read(spark, data_dir, "documents"))
+    return impact_treap.search_index(index, _read(spark, data_dir, "benchmark"))
+
+
+def find_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    vectors = _read(spark, data_dir, "embeddings")
+    return nearest_vectors.nearest_vectors(vectors.where("vec_id % 50 = 0"), vectors)

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from fleet_delay.llm.linked_groups import written
 from fleet_delay.session import run_folder
 
 # Text that goes into one block of the index, about; a longer text stands alone.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 # Most terms, about, of the items that travel to the tasks at once.
 QUERY_TERMS = 500_000
 
@@ -33,11 +34,13 @@ _INDEX = (
     "n_documents bigint, depth int, doc_ids binary, terms binary, frequencies binary, quarters binary, drops binary"
 )
 # Cells of the tree that one step of a search opens, over all terms.
-_CELLS_AT_ONCE = 1 << 14
+_CELLS_AT_ONCE = 1 << 13
 
 _BITS = np.array([bin(mask).count("1") for mask in range(16)], dtype=np.int64)
 # Place of each quarter among those that a cell holds, -1 for an empty one.
-_PLACES = np.array([[_BITS[mask & ((1 << q) - 1)] if mask >> q & 1 else -1 for q in range(4)] for mask in range(16)])
+_PLACES = np.array(
+    [[_BITS[mask & ((1 << q) - 1)] if mask >> q & 1 else -1 for q in range(4)] for mask in range(16)], dtype=np.int32
+).ravel()
 
 
 def _spread(values: np.ndarray) -> np.ndarray:
@@ -48,12 +51,19 @@ def _spread(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def _by_rank(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the values, and the place of each in it."""
-    order = np.argsort(values, kind="stable")
-    places = np.empty(len(values), dtype=np.int64)
-    places[order] = np.arange(len(values))
-    return order, places
+def _places(order: np.ndarray) -> np.ndarray:
+    """The place of each number in an order of all."""
+    places = np.empty(len(order), dtype=np.int64)
+    places[order] = np.arange(len(order))
+    return places
+
+
+def _packed(values: np.ndarray) -> bytes:
+    return zstandard.ZstdCompressor().compress(values.tobytes())
+
+
+def _unpacked(packed: pa.BinaryScalar, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(packed.as_buffer()), dtype=kind)
 
 
 def _encode(doc_ids: np.ndarray, words: np.ndarray, counts: np.ndarray, n_documents: int, n_words: int) -> list:
@@ -63,9 +73,14 @@ def _encode(doc_ids: np.ndarray, words: np.ndarray, counts: np.ndarray, n_docume
     pairs, times = np.unique(owners * len(terms) + numbers, return_counts=True)
     owners, numbers = np.divmod(pairs, len(terms))
     frequencies = np.bincount(numbers)
-    # Neighbours in the grid are alike: rare terms together, and short documents.
-    term_order, rows = _by_rank(frequencies)
-    doc_order, columns = _by_rank(counts)
+    # Neighbours in the grid are alike: documents by length, terms by frequency and
+    # then by the first document, so that the cells of rare terms lie close together.
+    doc_order = np.argsort(counts, kind="stable")
+    columns = _places(doc_order)
+    first_column = np.full(len(terms), len(counts))
+    np.minimum.at(first_column, numbers, columns[owners])
+    term_order = np.lexsort((first_column, frequencies))
+    rows = _places(term_order)
     length = 10 + 90 * counts * n_documents // n_words
     impacts = 1_000_000_000 * times // (1000 * times + 8 * length[owners])
     depth = int(max(len(terms), len(counts)) - 1).bit_length()
@@ -83,7 +98,7 @@ def _encode(doc_ids: np.ndarray, words: np.ndarray, counts: np.ndarray, n_docume
     joined = np.concatenate(quarters[::-1]) if quarters else np.zeros(0)
     parts = [doc_ids[doc_order], terms[term_order], frequencies[term_order].astype(np.uint32),
              joined.astype(np.uint8), np.concatenate(drops[::-1]).astype(np.uint32)]
-    return [len(counts), depth, *[part.tobytes() for part in parts]]
+    return [len(counts), depth, *map(_packed, parts)]
 
 
 @dataclass(frozen=True)
@@ -96,9 +111,8 @@ class _Tree:
     impacts: np.ndarray
 
     @classmethod
-    def decode(cls, depth: int, quarters: bytes, drops: bytes) -> _Tree:
-        masks = np.frombuffer(quarters, dtype=np.uint8)
-        impacts = np.frombuffer(drops, dtype=np.uint32).astype(np.int64)
+    def decode(cls, depth: int, masks: np.ndarray, drops: np.ndarray) -> _Tree:
+        impacts = drops.astype(np.int64)
         children = 1 + np.concatenate([[0], np.cumsum(_BITS[masks])])[:-1]
         low, high = 0, 1
         for _ in range(depth):
@@ -110,30 +124,36 @@ class _Tree:
         return cls(
             depth,
             np.concatenate([masks, np.zeros(leaves + 1, dtype=np.uint8)]),
-            np.concatenate([children, np.zeros(leaves + 1, dtype=np.int64)]),
-            np.append(impacts, 0),
+            np.concatenate([children, np.zeros(leaves + 1)]).astype(np.int32),
+            np.append(impacts, 0).astype(np.float64),
         )
 
-    def below(self, cells: np.ndarray, quarter: np.ndarray) -> np.ndarray:
-        place = _PLACES[self.quarters[cells], quarter]
-        return np.where(place < 0, len(self.impacts) - 1, self.children[cells] + place)
+    def halves(self, cells: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """The quarters below that hold the first half of each range of documents, then those of the second half."""
+        held, first = self.quarters.take(cells) * np.int16(4), self.children.take(cells)
+        held += 2 * lower.astype(np.int16)
+        places = np.concatenate([_PLACES.take(held), _PLACES.take(held + 1)])
+        return np.where(places < 0, np.int32(len(self.impacts) - 1), np.concatenate([first, first]) + places)
 
 
 def _best_columns(tree: _Tree, rows: np.ndarray, weights: np.ndarray, count: int, least: int):
     """Scores and columns of the best documents, among them all of the ``count`` best that reach ``least``."""
-    cells = np.zeros((1, len(rows)), dtype=np.int64)
+    cells = np.zeros((1, len(rows)), dtype=np.int32)
     column, level = np.zeros(1, dtype=np.int64), np.zeros(1, dtype=np.int64)
-    bound = tree.impacts[cells] @ weights
+    # Bounds are doubles, a little too high; scores are summed up as whole numbers.
+    raised = weights * (1 + 1e-9)
+    bound = tree.impacts[cells] @ raised
     scores, columns = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     at_once = max(_CELLS_AT_ONCE // len(rows), 1)
     while len(bound):
         ended = level == tree.depth
         if ended.any():
-            scores, columns = np.append(scores, bound[ended]), np.append(columns, column[ended])
+            exact = tree.impacts[cells[ended]].astype(np.int64) @ weights
+            scores, columns = np.append(scores, exact), np.append(columns, column[ended])
             if len(scores) >= count:
                 least = max(least, int(np.partition(scores, -count)[-count]))
-                good = scores >= least
-                scores, columns = scores[good], columns[good]
+            good = scores >= least
+            scores, columns = scores[good], columns[good]
         open_ = ~ended & (bound >= least)
         cells, column, level, bound = cells[open_], column[open_], level[open_], bound[open_]
         if not len(bound):
@@ -141,13 +161,12 @@ def _best_columns(tree: _Tree, rows: np.ndarray, weights: np.ndarray, count: int
         # The most promising ranges are halved, the others wait.
         order = np.argpartition(-bound, at_once) if len(bound) > at_once else np.arange(len(bound))
         now, later = order[:at_once], order[at_once:]
-        quarter = 2 * (rows >> (tree.depth - 1 - level[now])[:, None] & 1)
-        halves = np.concatenate([tree.below(cells[now], quarter), tree.below(cells[now], quarter + 1)])
-        reach = tree.impacts[halves] @ weights
+        halves = tree.halves(cells[now], rows >> (tree.depth - 1 - level[now])[:, None] & 1)
+        reach = tree.impacts.take(halves) @ raised
         good = reach >= least
         cells = np.concatenate([cells[later], halves[good]])
         column = np.concatenate([column[later], np.concatenate([2 * column[now], 2 * column[now] + 1])[good]])
-        level = np.concatenate([level[later], np.tile(level[now] + 1, 2)[good]])
+        level = np.concatenate([level[later], np.concatenate([level[now], level[now]])[good] + 1])
         bound = np.concatenate([bound[later], reach[good]])
     return scores, columns
 
@@ -212,10 +231,10 @@ def _count_terms(known: np.ndarray) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(known), dtype=np.int64)
         for batch in batches:
-            for terms, frequencies in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                terms = np.frombuffer(terms, dtype=np.int64)
+            for terms, frequencies in zip(*batch.columns, strict=True):
+                terms = _unpacked(terms, np.int64)
                 _, at, places = np.intersect1d(known, terms, assume_unique=True, return_indices=True)
-                total[at] += np.frombuffer(frequencies, dtype=np.uint32)[places]
+                total[at] += _unpacked(frequencies, np.uint32)[places]
         held = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["term", "documents"])
 
@@ -226,12 +245,10 @@ def _search(known: np.ndarray, weights: np.ndarray, items: list[np.ndarray], ite
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))] * len(items)
         for batch in batches:
-            for block in range(batch.num_rows):
-                depth, doc_ids, terms, quarters, drops = (column[block].as_py() for column in batch.columns)
-                tree, doc_ids = _Tree.decode(depth, quarters, drops), np.frombuffer(doc_ids, dtype=np.int64)
-                _, at, places = np.intersect1d(
-                    known, np.frombuffer(terms, dtype=np.int64), assume_unique=True, return_indices=True
-                )
+            for depth, doc_ids, terms, quarters, drops in zip(*batch.columns, strict=True):
+                tree = _Tree.decode(depth.as_py(), _unpacked(quarters, np.uint8), _unpacked(drops, np.uint32))
+                doc_ids, terms = _unpacked(doc_ids, np.int64), _unpacked(terms, np.int64)
+                _, at, places = np.intersect1d(known, terms, assume_unique=True, return_indices=True)
                 rows = np.full(len(known), -1, dtype=np.int64)
                 rows[at] = places
                 for number, own in enumerate(items):

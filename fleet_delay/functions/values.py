@@ -12,6 +12,10 @@ from fleet_delay.schema import (
     SPEED_TOP_BAND,
 )
 
+# Numbers: optional sign, digits with an optional fraction, optional exponent.
+_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+_WHOLE = r"^([+-]?[0-9]+)(?:\.0*)?$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -29,6 +33,20 @@ def filled(value: Column | str, default: float = 0.0) -> Column:
     return F.when(is_present(c), c).otherwise(F.lit(default))
 
 
+def finite_number(text: Column) -> Column:
+    """The double that a text writes, with optional fraction and exponent; null when it is not finite."""
+    number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.when(~F.isnan(number) & (F.abs(number) < F.lit(float("inf"))), number)
+
+
+def whole_number(text: Column) -> Column:
+    """The whole number that a text writes, also as 3.0 or 3e2; null when it is not whole."""
+    plain = F.when(text.rlike(_WHOLE), F.substring_index(text, ".", 1).try_cast("bigint"))
+    number = finite_number(text)
+    via_double = F.when((number == F.floor(number)) & (F.abs(number) < F.lit(2.0**53)), number.cast("bigint"))
+    return F.coalesce(plain, via_double)
+
+
 def speed_category(speed: Column | str) -> Column:
     """Right-closed speed band of a filled speed: at most 0 is 'stopped'."""
     c = _col(speed)

@@ -166,8 +166,11 @@ def service_day_delay(rows: DataFrame, required: str = "route_id") -> DataFrame:
     )
 
 
-def nearest_call_of_each_ping(matches: DataFrame) -> DataFrame:
-    """One row per ping id: of the calls it matches, the one with the smallest delay either way."""
+def nearest_call_of_each_ping(matches: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    """One row per ping id: of the calls it matches, the one with the smallest delay either way.
+
+    ``more`` names further columns of the ping to keep.
+    """
     timed = service_day_delay(matches, required="stop_sequence")
     nearest = F.min(
         F.struct(
@@ -180,6 +183,7 @@ def nearest_call_of_each_ping(matches: DataFrame) -> DataFrame:
             "route_id",
             "trip_id",
             "stop_id",
+            *more,
         )
     )
     return timed.groupBy("id").agg(nearest.alias("call")).select("id", "call.*")

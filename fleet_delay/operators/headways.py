@@ -73,20 +73,26 @@ def headway_regularity(pings: DataFrame, bunching_share: float = BUNCHING_SHARE)
     )
 
 
-def headways_against_timetable(matches: DataFrame) -> DataFrame:
-    """Per route and stop: mean headway of consecutive vehicles, that of the same trips in the timetable, and the mean gap.
+def timed_passings(matches: DataFrame) -> DataFrame:
+    """When each trip passed each of its calls on a service day, and the timetable's second of it.
 
-    A trip passes a stop at its first ping there on a service day.  Trips that
-    were never seen at the stop count in neither spacing.
+    A trip passes a call at its first ping there.
     """
-    place = ["route_id", "stop_id", "service_date"]
-    passed = (
+    return (
         nearest_call_of_each_ping(matches)
         .where(all_not_null("route_id"))
-        .groupBy(*place, "trip_id", "stop_sequence")
+        .groupBy("route_id", "stop_id", "service_date", "trip_id", "stop_sequence")
         .agg(F.min("timestamp").alias("passed_at"), F.min("arrival_time_seconds").alias("scheduled_at"))
     )
-    in_time = Window.partitionBy(*place).orderBy("passed_at", "scheduled_at", "trip_id", "stop_sequence")
+
+
+def headways_against_timetable(matches: DataFrame) -> DataFrame:
+    """Per route and stop: mean headway of consecutive vehicles, that of the same trips in the timetable, and the mean gap.
+
+    Trips that were never seen at the stop count in neither spacing.
+    """
+    passed = timed_passings(matches)
+    in_time = Window.partitionBy("route_id", "stop_id", "service_date").orderBy("passed_at", "scheduled_at", "trip_id", "stop_sequence")
     headway, scheduled = ((F.col(c) - F.lag(c).over(in_time)) for c in ("passed_at", "scheduled_at"))
     return (
         passed.select("route_id", "stop_id", headway.alias("headway"), scheduled.alias("scheduled"))

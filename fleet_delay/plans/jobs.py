@@ -37,13 +37,17 @@ from fleet_delay.operators.delays import service_day_delay
 from fleet_delay.operators.delays import (
     trip_delay_profile as delay_profile,
 )
+from fleet_delay.operators.delivery import service_delivery as trips_delivered
 from fleet_delay.operators.dwell import dwell_times
+from fleet_delay.operators.forecast import forecast_arrivals, reports_until
 from fleet_delay.operators.headways import headway_regularity, headways_against_timetable
 from fleet_delay.operators.sampling import sample_distinct
+from fleet_delay.operators.segments import segment_travel_times as travel_times
 from fleet_delay.plans import inputs
 from fleet_delay.schema import POSITION_COLUMNS, STOP_TIMES_COLUMNS
 from fleet_delay.session import run_folder
 from fleet_delay.sources.dumps import ingest_dumps, read_dump_lines
+from fleet_delay.sources.feed_documents import ingest_feed_documents as ingest_documents
 from fleet_delay.sources.positions import read_positions
 from fleet_delay.sources.snapshots import unnest_snapshots
 from fleet_delay.sources.tables import read_table
@@ -52,6 +56,8 @@ from fleet_delay.sources.timetable import write_timetable
 
 # Local wall clock at which the "next arrivals" reports are taken by default.
 DEFAULT_CURRENT_TIME = "2026-03-09 12:00:00"
+# Local wall clock at which arrivals are forecast by default.
+DEFAULT_FORECAST_TIME = "2026-03-11 08:30:00"
 
 
 # --- sources -----------------------------------------------------------------
@@ -85,6 +91,13 @@ def ingest_feed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def ingest_feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse JSON feed documents into one ping row per vehicle; write pings and unreadable files."""
+    files = read_table(spark, data_dir, "feed_documents").select("file_name", "text")
+    pings, _ = ingest_documents(files, run_folder(spark, "feed_documents"))
+    return pings.drop("place")
+
+
 # --- matching ----------------------------------------------------------------
 
 
@@ -501,3 +514,22 @@ def trip_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stop: how long vehicles stand there."""
     return dwell_times(read_positions(spark, data_dir))
+
+
+def forecast_trip_arrivals(
+    spark: SparkSession, data_dir: str, current_time: str = DEFAULT_FORECAST_TIME
+) -> DataFrame:
+    """Expected arrival of every running trip at each stop still ahead of it, as known at ``current_time``."""
+    calls = inputs.calls(spark, data_dir)
+    reports = reports_until(inputs.pings(spark, data_dir), calls, current_time)
+    return forecast_arrivals(match.direct_matches(reports, calls), inputs.deduped_calls(spark, data_dir), current_time)
+
+
+def segment_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route and pair of neighbouring stops: observed travel time against the timetable's."""
+    return travel_times(_direct(spark, data_dir), inputs.calls(spark, data_dir))
+
+
+def service_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route and service day: how many of the scheduled trips were seen running."""
+    return trips_delivered(*[read_table(spark, data_dir, t) for t in ("trips", "calendar", "vehicle_positions")])

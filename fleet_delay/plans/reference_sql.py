@@ -911,6 +911,63 @@ FROM (SELECT snapshot_id, fetched_at, header, unnest(entity) AS e FROM feed_snap
 WHERE NOT coalesce(e.is_deleted, false)
 """
 
+# Expected arrivals after a given time, from the last ping that each trip had sent by then.
+ARRIVAL_FORECAST_SQL = f"""
+WITH {_NEAREST_CALLS}, {DEDUPED_CTE},
+last AS (
+  SELECT n.*, v.vehicle_id FROM nearest n JOIN (SELECT DISTINCT id, vehicle_id FROM vehicle_positions) v USING (id)
+  WHERE n.datetime <= TIMESTAMP '2026-03-11 08:30:00'
+  QUALIFY row_number() OVER (PARTITION BY trip_id, service_date ORDER BY seen_at DESC, id DESC) = 1
+)
+SELECT l.trip_id, l.service_date, CAST(d.stop_sequence AS BIGINT) AS stop_sequence, d.stop_id, l.route_id,
+       l.vehicle_id, l.datetime AS last_report, l.delay_seconds / 60 AS delay_minutes,
+       l.service_date + to_seconds(d.arrival_time_seconds) AS scheduled_arrival,
+       l.service_date + to_seconds(d.arrival_time_seconds + l.delay_seconds) AS expected_arrival
+FROM last l JOIN deduped d ON d.trip_id = l.trip_id AND d.stop_sequence > l.stop_sequence
+WHERE d.arrival_time_seconds IS NOT NULL
+  AND l.service_date + to_seconds(d.arrival_time_seconds + l.delay_seconds) > TIMESTAMP '2026-03-11 08:30:00'
+"""
+
+# Travel times between calls that follow each other in the timetable.
+SEGMENT_TRAVEL_SQL = f"""
+WITH {_NEAREST_CALLS}, {DEDUPED_CTE},
+p AS (
+  SELECT route_id, stop_id, service_date, trip_id, stop_sequence, min(seen_at) AS t, min(arrival_time_seconds) AS s
+  FROM nearest WHERE route_id IS NOT NULL GROUP BY ALL
+),
+n AS (
+  SELECT trip_id, stop_sequence, lead(stop_sequence) OVER (PARTITION BY trip_id ORDER BY stop_sequence) AS following
+  FROM deduped
+)
+SELECT a.route_id, a.stop_id AS from_stop_id, b.stop_id AS to_stop_id, count(*) AS runs,
+       avg(b.t - a.t) AS mean_travel_seconds, median(b.t - a.t) AS median_travel_seconds,
+       avg(b.s - a.s) AS mean_scheduled_seconds
+FROM p a JOIN n ON a.trip_id = n.trip_id AND a.stop_sequence = n.stop_sequence
+JOIN p b ON b.route_id = a.route_id AND b.trip_id = a.trip_id AND b.service_date = a.service_date
+        AND b.stop_sequence = n.following
+GROUP BY ALL
+"""
+
+# Scheduled trips of each service day, and those that any ping names on that day.
+SERVICE_DELIVERY_SQL = """
+WITH seen AS (
+  SELECT DISTINCT trip_id, CAST(try_strptime(start_date, '%Y%m%d') AS DATE) AS d
+  FROM vehicle_positions WHERE regexp_full_match(start_date, '[0-9]{8}')
+),
+days AS (SELECT DISTINCT d FROM seen WHERE d IS NOT NULL),
+scheduled AS (
+  SELECT DISTINCT t.route_id, t.trip_id, days.d
+  FROM trips t JOIN calendar c USING (service_id)
+  JOIN days ON strftime(days.d, '%Y%m%d') BETWEEN c.start_date AND c.end_date
+  WHERE CASE isodow(days.d) WHEN 1 THEN monday WHEN 2 THEN tuesday WHEN 3 THEN wednesday WHEN 4 THEN thursday
+        WHEN 5 THEN friday WHEN 6 THEN saturday ELSE sunday END = 1
+)
+SELECT s.route_id, s.d AS service_date, count(*) AS scheduled_trips, count(seen.trip_id) AS observed_trips,
+       100 * count(seen.trip_id) / count(*) AS delivered_pct
+FROM scheduled s LEFT JOIN seen ON seen.trip_id = s.trip_id AND seen.d = s.d
+GROUP BY ALL
+"""
+
 # Query name -> reference SQL, for the queries that have one.
 REFERENCE_SQL = {
     "localize_timestamps": LOCALIZED_TIMESTAMPS_SQL,
@@ -967,4 +1024,7 @@ REFERENCE_SQL = {
     "trip_delay_profile": TRIP_DELAY_PROFILE_SQL,
     "vehicle_dwell_times": STOP_DWELL_SQL,
     "ingest_feed_snapshots": FEED_ENTITY_ROWS_SQL,
+    "forecast_trip_arrivals": ARRIVAL_FORECAST_SQL,
+    "segment_travel_times": SEGMENT_TRAVEL_SQL,
+    "service_delivery": SERVICE_DELIVERY_SQL,
 }

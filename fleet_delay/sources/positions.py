@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import csv
+import fnmatch
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fleet_delay.functions.timestamps import local_wall_clock, seconds_of_day
 from fleet_delay.schema import DEFAULT_TZ, POSITION_SCHEMA
-from fleet_delay.sources.tables import conform, read_table
+from fleet_delay.sources.tables import conform, names_with_colons, read_table
 
 
 def read_positions(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -21,20 +27,30 @@ def read_positions(spark: SparkSession, data_dir: str, fmt: str = "parquet") ->
     return conform(raw, POSITION_SCHEMA)
 
 
-def list_files(spark: SparkSession, directory: str, pattern: str) -> list[str]:
-    """Names of the files in ``directory`` matching a glob ``pattern``, sorted.
+def file_headers(spark: SparkSession, directory: str, pattern: str) -> dict[str, str]:
+    """First line of every file in ``directory`` whose name matches a glob ``pattern``, by file name.
 
-    Only file names travel to the driver, never data.
+    Only names and first lines travel to the driver; files are opened several at a time.
     """
-    import fnmatch
-
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(directory)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(root) if st.isFile()]
-    return sorted(n for n in names if fnmatch.fnmatchcase(n, pattern))
+        return {}
+    if fs.getUri().getScheme() == "file":
+        fs = fs.getRaw()
+    files = [status.getPath() for status in fs.listStatus(root) if status.isFile()]
+    files = {path.getName(): path for path in files if fnmatch.fnmatchcase(path.getName(), pattern)}
+
+    def first_line(path) -> str:
+        lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(path), "UTF-8"))
+        try:
+            return lines.readLine() or ""
+        finally:
+            lines.close()
+
+    with ThreadPoolExecutor(16) as pool:
+        return dict(zip(files, pool.map(first_line, files.values()), strict=True))
 
 
 def read_position_files(
@@ -43,38 +59,42 @@ def read_position_files(
     pattern: str = "vehicle_positions*.csv",
     file_name: str | None = None,
 ) -> DataFrame:
-    """Ping CSV files of a directory, each aligned by its own header, unioned.
-
-    Every matching file is read on its own, since one CSV read over files
-    with different column orders would misalign them; ``spped`` is read as
-    ``speed`` and absent columns are null.  A file is addressed as the
-    directory plus a file-name filter, because a colon in a local file name
-    cannot be written as a path.  ``file_name`` reads only that file.
-    Raises ``FileNotFoundError`` when nothing matches.
+    """Ping CSV files of a directory, aligned by their headers, unioned.
+
+    Files are grouped by header and each group is one scan, so the plan grows with
+    the number of layouts, not of files.  ``spped`` is read as ``speed`` and absent
+    columns are null; empty files give no rows.  ``file_name`` reads only that
+    file.  Raises ``FileNotFoundError`` when nothing matches.
     """
-    names = [file_name] if file_name else list_files(spark, directory, pattern)
-    if not names:
-        raise FileNotFoundError(f"no file matching {pattern} in {directory}")
-    reader = spark.read.option("header", True).option("inferSchema", False)
-    if directory.startswith("/") or directory.startswith("file:"):
-        # The checksummed local file system cannot open names with a colon.
-        reader = reader.option("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem").option(
-            "fs.file.impl.disable.cache", "true"
-        )
-    frames = []
-    for name in names:
-        raw = reader.option("pathGlobFilter", _escape_glob(name)).csv(directory)
-        if "spped" in raw.columns and "speed" not in raw.columns:
+    headers = file_headers(spark, directory, _escape_fnmatch(file_name) if file_name else pattern)
+    if not headers:
+        raise FileNotFoundError(f"no file matching {file_name or pattern} in {directory}")
+    layouts: dict[str, list[str]] = {}
+    for name, header in sorted(headers.items()):
+        layouts.setdefault(header, []).append(name)
+    scans = []
+    for header, names in layouts.items():
+        columns = next(csv.reader([header]), [])
+        # Only the names are told here: Spark then need not open a file to learn them.
+        schema = StructType([StructField(column, StringType()) for column in columns])
+        if not columns:
+            scans.append(spark.createDataFrame([], POSITION_SCHEMA))
+            continue
+        # A colon in a local file name cannot be written as a path, but as a filter.
+        reader = names_with_colons(spark.read.schema(schema).option("header", True), directory)
+        raw = reader.option("pathGlobFilter", "{" + ",".join(map(_escape_glob, names)) + "}").csv(directory)
+        if "spped" in columns and "speed" not in columns:
             raw = raw.withColumnRenamed("spped", "speed")
-        frames.append(conform(raw, POSITION_SCHEMA))
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+        scans.append(conform(raw, POSITION_SCHEMA))
+    return reduce(DataFrame.unionByName, scans)
+
+
+def _escape_fnmatch(name: str) -> str:
+    return "".join(f"[{c}]" if c in "*?[" else c for c in name)
 
 
 def _escape_glob(name: str) -> str:
-    return "".join(f"\\{c}" if c in "*?[]{}\\" else c for c in name)
+    return "".join(f"\\{c}" if c in "*?[]{},\\" else c for c in name)
 
 
 def localize_timestamps(pings: DataFrame, tz: str = DEFAULT_TZ, ts_col: str = "timestamp") -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,6 +70,22 @@ def conform(df: DataFrame, schema: T.StructType, keep: tuple[str, ...] = ()) ->
     return df.select(*cols)
 
 
+def names_with_colons(reader: DataFrameReader, path: str) -> DataFrameReader:
+    """``reader`` able to open local files with a colon in their name, when given the folder and a name filter.
+
+    The checksummed local file system cannot open such names; the raw one can.
+    """
+    if not path.startswith(("/", "file:")):
+        return reader
+    raw = "org.apache.hadoop.fs.RawLocalFileSystem"
+    return reader.option("fs.file.impl", raw).option("fs.file.impl.disable.cache", "true")
+
+
+def file_name() -> Column:
+    """Name of the file that a row was read from; Spark gives it as part of an address, with signs encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
 def write_table(
     df: DataFrame,
     path: str,

@@ -24,6 +24,9 @@ ON_ODD_ROWS = [
     "stop_headway_regularity",
     "trip_delay_profile",
     "vehicle_dwell_times",
+    "forecast_trip_arrivals",
+    "segment_travel_times",
+    "service_delivery",
 ]
 
 

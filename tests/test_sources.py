@@ -32,6 +32,18 @@ def test_files_with_different_layouts_align_by_name(spark):
         read_position_files(spark, folder, pattern="nothing*.csv")
 
 
+def test_each_layout_is_one_scan(spark, tmp_path):
+    # Made-up ping files of two layouts, some with signs that a name filter must escape.
+    for k in range(60):
+        header, row = ("id,speed", f"{k},1.5") if k % 2 else ("spped,id", f"2.5,{k}")
+        _write(str(tmp_path), f"vehicle_positions {{{k},+}} [11:{k}].csv", f"{header}\n{row}\n")
+    _write(str(tmp_path), "vehicle_positions_empty.csv", "")
+    pings = read_position_files(spark, str(tmp_path))
+    assert sorted((row.id, row.speed) for row in pings.collect()) == [(k, 1.5 if k % 2 else 2.5) for k in range(60)]
+    plan = pings._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan csv") == 2
+
+
 def test_dump_files_read_back_as_numbered_lines(spark):
     from fleet_delay.sources.dumps import parse_dump_lines, read_dump_files
 

@@ -13,18 +13,16 @@ The matcher runs four steps, none of which drops a ping:
    scheduled call at the same stop, on any trip, when that call is under two
    hours away and strictly nearer than the current match.
 
-The nearest-call search is an as-of join written with windows.  Probes (the
-distinct stop and clock of suspect rows) and calls (one per stop and clock)
-are unioned; per stop, the last call at or before each probe is carried
-forward in ascending order and the first call at or after it in descending
-order.  Each stop partition holds at most one row per distinct second of the
-day for probes and per distinct scheduled second for calls, so its size is
-bounded by the clock range, not by the number of pings.
+The nearest-call search is an as-of join over lists.  From the timetable alone,
+each stop gets one short list of calls per hour of the day: those within the hour
+and the closest ones before and after it.  A suspect row looks up its stop and hour
+and takes the nearest call of that list, so the pings are scanned once, no pairs are
+formed, and a list is bounded by the seconds of an hour.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleet_delay.operators.joins import all_not_null, left_join_on_keys
@@ -35,6 +33,7 @@ from fleet_delay.sources.timetable import STORED_ORDER
 SUSPECT_GAP_SECONDS = 3600
 # The nearest-time repair only takes calls strictly closer than this.
 MAX_REPAIR_SECONDS = 7200
+SECONDS_PER_HOUR = 3600
 
 SEQ_SUFFIX = "_seq"
 
@@ -124,15 +123,12 @@ def _call_struct(seconds: str = "arrival_time_seconds"):
     )
 
 
-def nearest_calls(probes: DataFrame, calls: DataFrame, max_distance: int = MAX_REPAIR_SECONDS) -> DataFrame:
-    """Nearest timed call at the same stop for each distinct (stop_id, clock).
+def hourly_calls(calls: DataFrame, max_distance: int = MAX_REPAIR_SECONDS) -> DataFrame:
+    """Calls that can be nearest to a clock time, as a list per stop and hour of the day.
 
-    ``probes`` has ``stop_id`` and ``_t`` (bigint seconds).  Candidates are
-    calls with a non-null arrival second at that stop, on any trip.  The
-    nearest wins; ties go to the earlier arrival second, then the smaller
-    trip_id, then the smaller stop_sequence.  Only winners strictly under
-    ``max_distance`` are returned, as ``near`` (a struct) and
-    ``near_distance``.
+    Columns: ``stop_id``, ``hour`` and ``hour_calls``, an array of call structs.  Calls count
+    from any trip that has an arrival second; of several in one second the smallest
+    trip_id, then the smallest stop_sequence stands for all.
     """
     timed = calls.where(all_not_null("stop_id", "arrival_time_seconds"))
     tie_order = F.struct(
@@ -146,27 +142,20 @@ def nearest_calls(probes: DataFrame, calls: DataFrame, max_distance: int = MAX_R
     one_per_second = timed.groupBy("stop_id", F.col("arrival_time_seconds").alias("_t")).agg(
         F.min_by(_call_struct(), tie_order).alias("call")
     )
-    call_type = one_per_second.schema["call"].dataType
-    events = one_per_second.select("stop_id", "_t", F.lit(0).alias("_kind"), "call").unionByName(
-        probes.select("stop_id", "_t", F.lit(1).alias("_kind"), F.lit(None).cast(call_type).alias("call"))
-    )
-    # Calls sort before probes at the same second in both directions.
-    running = Window.unboundedPreceding, Window.currentRow
-    up = Window.partitionBy("stop_id").orderBy(F.col("_t").asc(), F.col("_kind").asc()).rowsBetween(*running)
-    down = Window.partitionBy("stop_id").orderBy(F.col("_t").desc(), F.col("_kind").asc()).rowsBetween(*running)
-    carried = (
-        events.withColumn("_prev", F.last("call", ignorenulls=True).over(up))
-        .withColumn("_next", F.last("call", ignorenulls=True).over(down))
-        .where(F.col("_kind") == 1)
-    )
-    d_prev = F.col("_t") - F.col("_prev.seconds")
-    d_next = F.col("_next.seconds") - F.col("_t")
-    take_prev = F.col("_next").isNull() | (F.col("_prev").isNotNull() & (d_prev <= d_next))
-    near = F.when(take_prev, F.col("_prev")).otherwise(F.col("_next"))
-    dist = F.when(take_prev, d_prev).otherwise(d_next)
+    t = F.col("_t")
+    first = F.greatest(F.floor((t - max_distance) / SECONDS_PER_HOUR), F.lit(0))
+    last = F.least(F.floor((t + max_distance) / SECONDS_PER_HOUR), F.lit(23))
+    reached = one_per_second.select("stop_id", "_t", "call", F.explode(F.when(first <= last, F.sequence(first, last))).alias("hour"))
+    starts = F.col("hour") * SECONDS_PER_HOUR
+    before, after = t < starts, t >= starts + SECONDS_PER_HOUR
     return (
-        carried.select("stop_id", "_t", near.alias("near"), dist.alias("near_distance"))
-        .where(F.col("near").isNotNull() & (F.col("near_distance") < max_distance))
+        reached.groupBy("stop_id", "hour")
+        .agg(
+            F.max_by("call", F.when(before, t)).alias("before"),
+            F.min_by("call", F.when(after, t)).alias("after"),
+            F.collect_list(F.when(~before & ~after, F.col("call"))).alias("within"),
+        )
+        .select("stop_id", "hour", F.array_compact(F.concat(F.array("before", "after"), "within")).alias("hour_calls"))
     )
 
 
@@ -179,16 +168,20 @@ def repair_nearest_time(rows: DataFrame, calls: DataFrame, max_distance: int = M
     trip_id and stop_id never change.  Other rows pass through unchanged.
     """
     t = F.col("actual_time_seconds").cast("bigint")
-    probes = rows.where(F.col("suspect")).select("stop_id", t.alias("_t")).where(all_not_null("stop_id", "_t")).distinct()
-    nearest = nearest_calls(probes, calls, max_distance)
     # Only suspect rows carry a lookup key; the others skip the match.
-    keyed = rows.withColumn("_t", F.when(F.col("suspect"), t)).withColumn(
+    keyed = rows.withColumn("_hour", F.when(F.col("suspect"), F.floor(t / SECONDS_PER_HOUR))).withColumn(
         "_probe_stop", F.when(F.col("suspect"), F.col("stop_id"))
     )
     spread = ["id", "timestamp"] if "id" in rows.columns else None
-    lookup = nearest.withColumnRenamed("stop_id", "_probe_stop")
-    joined = left_join_on_keys(keyed, lookup, ["_probe_stop", "_t"], spread_by=spread)
-    take = F.coalesce(F.col("suspect") & (F.col("near_distance") < F.col("gap_seconds")), F.lit(False))
+    lookup = hourly_calls(calls, max_distance).withColumnsRenamed({"stop_id": "_probe_stop", "hour": "_hour"})
+    joined = left_join_on_keys(keyed, lookup, ["_probe_stop", "_hour"], spread_by=spread)
+    # Ties go to the earlier arrival second.
+    ranked = F.transform("hour_calls", lambda c: F.struct(F.abs(c["seconds"] - t).alias("distance"), c["seconds"], c.alias("call")))
+    joined = joined.withColumn("_nearest", F.array_min(ranked)).withColumn("near", F.col("_nearest.call"))
+    distance = F.col("_nearest.distance")
+    take = F.coalesce(
+        F.col("suspect") & (distance < max_distance) & (distance < F.col("gap_seconds")), F.lit(False)
+    )
     replaced = {
         "stop_sequence": F.col("near.stop_sequence"),
         "arrival_time": F.col("near.arrival_time"),
@@ -199,7 +192,7 @@ def repair_nearest_time(rows: DataFrame, calls: DataFrame, max_distance: int = M
     return (
         joined.withColumn("repaired", take)
         .withColumns({c: F.when(F.col("repaired"), v).otherwise(F.col(c)) for c, v in replaced.items()})
-        .drop("_t", "_probe_stop", "near", "near_distance")
+        .drop("_hour", "_probe_stop", "hour_calls", "_nearest", "near")
     )
 
 

@@ -47,14 +47,41 @@ def matched(spark: SparkSession, data_dir: str, fill: bool = False, tz: str = DE
     return match_schedule(pings(spark, data_dir, tz), calls(spark, data_dir), deduped_calls(spark, data_dir), fill)
 
 
-def delays(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Matched rows with trip baselines and arrival delay, all routes pooled."""
-    return arrival_delay(matched(spark, data_dir, tz=tz))
+# Matched columns that the trip baselines and the delays read.
+DELAY_COLUMNS = [
+    "id",
+    "timestamp",
+    "route_id",
+    "trip_id",
+    "stop_id",
+    "start_date",
+    "datetime",
+    "actual_time_seconds",
+    "arrival_time_seconds",
+    "departure_time_seconds",
+]
+
 
+def delays(
+    spark: SparkSession, data_dir: str, trip_keys: tuple[str, ...] = ("trip_id",), tz: str = DEFAULT_TZ
+) -> DataFrame:
+    """Matched rows, their delay columns only, with trip baselines and arrival delay, all routes pooled.
+
+    The matcher runs once: its rows are written, and the baselines and the rows
+    that they are joined back to read that copy.
+    """
+    return arrival_delay(materialize(matched(spark, data_dir, tz=tz), "delay_matched", DELAY_COLUMNS), trip_keys)
 
-def feature_table(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
-    """The full feature table over all matched rows."""
-    return all_features(matched(spark, data_dir, tz=tz))
+
+def feature_table(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ, stored: bool = True) -> DataFrame:
+    """The full feature table over all matched rows.
+
+    Matched rows are written once, since the trip baselines and both frequencies
+    aggregate them.  ``stored=False`` leaves that out, for callers that only ask for
+    the columns.
+    """
+    rows = matched(spark, data_dir, tz=tz)
+    return all_features(materialize(rows, "matched") if stored else rows)
 
 
 # Matched columns the route and stop reports read before delays are added.

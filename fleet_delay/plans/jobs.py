@@ -18,9 +18,6 @@ from fleet_delay.operators import quality, ranking
 from fleet_delay.operators.delays import (
     absolute_delay as add_absolute_delay,
 )
-from fleet_delay.operators.delays import (
-    arrival_delay as add_arrival_delay,
-)
 from fleet_delay.operators.delays import (
     delay_flags as add_delay_flags,
 )
@@ -271,8 +268,7 @@ def expected_arrival_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_by_service_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival delay with trip baselines per trip and service day."""
-    rows = add_arrival_delay(inputs.matched(spark, data_dir), ("trip_id", "start_date"))
-    return rows.select(
+    return inputs.delays(spark, data_dir, ("trip_id", "start_date")).select(
         "id",
         "trip_id",
         "start_date",
@@ -316,14 +312,9 @@ def route_trip_id_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequency_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched rows per route id and per vehicle id."""
-    rows = inputs.matched(spark, data_dir)
-    routes = feat.key_frequencies(rows, "route_id").select(
-        F.lit("route").alias("kind"), F.col("route_id").alias("key_value"), "frequency"
-    )
-    vehicles = feat.key_frequencies(rows, "vehicle_id").select(
-        F.lit("vehicle").alias("kind"), F.col("vehicle_id").alias("key_value"), "frequency"
-    )
-    return routes.unionByName(vehicles)
+    keys = [F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("key_value")) for kind in ("route", "vehicle")]
+    named = inputs.matched(spark, data_dir).select(F.explode(F.array(*keys)).alias("key")).select("key.*")
+    return feat.key_frequencies(named, "key_value", ("kind",)).select("kind", "key_value", "frequency")
 
 
 def speed_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,15 +41,13 @@ def route_predictions_for(
     """
     rows = inputs.matched(spark, data_dir).where(F.col("route_id").isNotNull())
     if route_id is not None:
-        rows = rows.where(F.col("route_id") == route_id)
-        if rows.isEmpty():
+        if inputs.pings(spark, data_dir).where(F.col("route_id") == route_id).isEmpty():
             raise ValueError(f"no pings for route {route_id}")
+        rows = rows.where(F.col("route_id") == route_id)
+    # The rows are written once: baselines and frequencies read that copy, not the matcher.
+    rows = inputs.materialize(rows, "route_matched", inputs.ROUTE_REPORT_COLUMNS if narrow and not model_path else None)
     if not model_path:
         # Without a model only the delay features are needed.
-        if narrow:
-            # Write the matched rows once: the trip baselines and the rows
-            # they are joined back to then read that copy, not the matcher.
-            rows = inputs.materialize(rows, "route_matched", inputs.ROUTE_REPORT_COLUMNS)
         delayed = arrival_delay(rows, inputs.ROUTE_TRIP_KEYS)
         return expected_arrival(delayed.withColumn("predicted_delay_minutes", F.col("arrival_delay_minutes")))
     table = all_features(rows, trip_keys=inputs.ROUTE_TRIP_KEYS, frequency_partition=ROUTE_PARTITION)
@@ -76,7 +74,7 @@ def score_in_place(table: DataFrame, model, features: list[str]) -> DataFrame:
 
 def route_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full feature table, fallback predictions and expected arrivals of every route."""
-    rows = inputs.matched(spark, data_dir).where(F.col("route_id").isNotNull())
+    rows = inputs.materialize(inputs.matched(spark, data_dir).where(F.col("route_id").isNotNull()), "route_matched")
     table = all_features(rows, trip_keys=inputs.ROUTE_TRIP_KEYS, frequency_partition=ROUTE_PARTITION)
     return expected_arrival(table.withColumn("predicted_delay_minutes", F.col("arrival_delay_minutes")))
 

@@ -67,3 +67,19 @@ def test_plans_hold_no_python_udf_or_cartesian_product(spark, medium_dir):
     for job in (jobs.match_schedule_filled, jobs.arrival_delay, jobs.route_delay_statistics, jobs.key_overlap):
         plan = job(spark, medium_dir)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_matching_scans_the_pings_once(spark, medium_dir):
+    from fleet_delay.plans import inputs, jobs
+
+    def scans(df) -> int:
+        # The optimized plan comes before Spark lets equal parts share one result.
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        return len([line for line in plan.splitlines() if "Relation" in line and "ingested_at" in line])
+
+    assert scans(inputs.matched(spark, medium_dir)) == 1
+    assert scans(inputs.matched(spark, medium_dir, fill=True)) == 1
+    assert scans(jobs.frequency_features(spark, medium_dir)) == 1
+    # These aggregate a written copy of the matched rows.
+    for job in (jobs.arrival_delay, jobs.all_features):
+        assert not [name for name in job(spark, medium_dir).inputFiles() if "vehicle_positions" in name]

@@ -77,8 +77,8 @@ def localize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_position_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse CSV dump lines into ping rows; write pings and quarantined lines."""
-    parsed_path, _ = ingest_dumps(read_dump_lines(spark, data_dir), run_folder(spark, "position_dumps"))
-    return spark.read.parquet(parsed_path)
+    pings, _ = ingest_dumps(read_dump_lines(spark, data_dir), run_folder(spark, "position_dumps"))
+    return pings
 
 
 def ingest_feed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

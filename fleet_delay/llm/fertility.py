@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleet_delay.llm.column_names import unused_name
 from fleet_delay.llm.hashed_words import batches_of_texts, hash_runs, hash_words, mix, text_bytes
 
 # How the byte-level vocabulary splits text before merging.
@@ -30,6 +31,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # The same splits never fall inside these units, so each unit is encoded once.
 _UNITS = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 _CACHED_UNITS = 150_000
+# The tokenizer gets longer units in parts: its matching uses stack for every character.
+_LONGEST_UNIT = 4096
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -99,6 +102,9 @@ class _Units(dict):
         )
 
     def __missing__(self, unit: str) -> tuple[int, ...]:
+        if len(unit) > _LONGEST_UNIT:
+            parts = (unit[k : k + _LONGEST_UNIT] for k in range(0, len(unit), _LONGEST_UNIT))
+            return tuple(chain.from_iterable(self[part] for part in parts))
         if len(self) >= _CACHED_UNITS:
             self.clear()
         ids = self[unit] = tuple(self.encoding.encode_ordinary(unit))
@@ -185,16 +191,18 @@ def _measure(vocabularies: Vocabularies, columns: list[str]):
     return measure
 
 
-def measure_quality(documents: DataFrame, vocabularies: Vocabularies, keep_text: bool = True) -> DataFrame:
-    """``documents`` (without text, if so asked) with a struct ``quality`` of all measures, base_failed and kept.
+def measure_quality(
+    documents: DataFrame, vocabularies: Vocabularies, keep_text: bool = True, column: str = "quality"
+) -> DataFrame:
+    """``documents`` (without text, if so asked) with a struct ``column`` of all measures, base_failed and kept.
 
     Texts are measured whole; null is the empty text.  Empty texts and texts of
     fewer than 50 words fail, as do texts of which more than half the words
     stand in repeated three-word windows.  The others are kept if they lie in
     the band of their script and are not mostly symbols or repeated lines.  All
-    columns stay; one called quality is replaced.
+    columns stay; one called ``column`` is replaced.
     """
-    others = [c for c in documents.columns if c not in ("text", "quality")]
+    others = [c for c in documents.columns if c not in ("text", column)]
     packed = documents.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"), "text")
     kept = packed.columns if keep_text else ["row"]
     columns = [*kept, *_MEASURES]
@@ -216,7 +224,7 @@ def measure_quality(documents: DataFrame, vocabularies: Vocabularies, keep_text:
         F.col("n_dup_lines") <= _MAX_DUPLICATE_LINE_SHARE * F.col("n_lines")
     )
     quality = F.struct(*_MEASURES, base_failed.alias("base_failed"), (~base_failed & in_band & sound).alias("kept"))
-    return measured.select(*[F.col("row")[c].alias(c) for c in others], *kept[1:], quality.alias("quality"))
+    return measured.select(*[F.col("row")[c].alias(c) for c in others], *kept[1:], quality.alias(column))
 
 
 def quality_report(documents: DataFrame, vocabularies: Vocabularies) -> DataFrame:
@@ -228,5 +236,6 @@ def quality_report(documents: DataFrame, vocabularies: Vocabularies) -> DataFram
 
 def keep_sound_documents(documents: DataFrame, vocabularies: Vocabularies) -> DataFrame:
     """The documents that pass all rules, with their columns."""
-    measured = measure_quality(documents.drop("quality"), vocabularies).where("quality.kept")
-    return measured.select(*[F.col(f"`{c}`") for c in documents.columns if c != "quality"])
+    quality = unused_name(documents, "quality")
+    measured = measure_quality(documents, vocabularies, column=quality).where(F.col(quality)["kept"])
+    return measured.select(*[F.col(f"`{c}`") for c in documents.columns])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,13 +18,16 @@ WIDTHS = (2, 3, 4)
 TRAINING_TEXTS = 1500
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _FOLD[:65] = 32
 _FOLD[[91, 92, 93, 94, 95, 96, 123, 124, 125, 126, 127]] = 32
 
 
+def _has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All texts as rows of folded bytes, each row's text and number of bytes."""
     lengths = np.diff(offsets)
@@ -95,7 +97,7 @@ def train_language_model(documents: DataFrame, texts_per_language: int = TRAININ
             .select(F.substring("text", place + 1, F.lit(WINDOW_BYTES)).alias("text"), "lang")
             .collect()
         )
-    sample = [(text, lang) for text, lang in sample if _LETTER.search(text)]
+    sample = [(text, lang) for text, lang in sample if _has_letter(text)]
     languages = sorted({lang for _, lang in sample}) or [UNDETERMINED]
     rows = [_FOLD[np.frombuffer(text.encode()[:WINDOW_BYTES], dtype=np.uint8)].astype(np.int64) for text, _ in sample]
     # Short texts occur too: half of the windows are cut to a random length.
@@ -123,7 +125,7 @@ def predict_languages(documents: DataFrame, net: TextCnn, languages: list[str])
                 for k in range(0, len(rows), 256):
                     shares = tables.probabilities(rows[k : k + 256]) * size[k : k + 256, None]
                     np.add.at(totals, low + text[k : k + 256], shares)
-            named = np.array([bool(text and _LETTER.search(text)) for text in batch.column("text").to_pylist()], dtype=bool)
+            named = np.array([_has_letter(text) for text in batch.column("text").to_pylist()], dtype=bool)
             best = totals.argmax(axis=1)
             score = totals.max(axis=1) / np.maximum(totals.sum(axis=1), 1e-9)
             yield pa.RecordBatch.from_arrays(

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleet_delay.llm.column_names import unused_name
 from fleet_delay.llm.hashed_words import batches_of_texts, hash_runs, hash_words, mix, text_bytes
 from fleet_delay.llm.linked_groups import group_ids, written
 from fleet_delay.session import run_folder
@@ -330,5 +331,6 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
 
     The document with the smallest doc_id of a class stays, rows that repeat its id included.
     """
-    removed = group_near_duplicates(documents).where("class_id <> doc_id").select(F.col("doc_id").alias("_removed"))
-    return documents.join(removed.distinct(), F.col("doc_id") == F.col("_removed"), "left_anti")
+    name = unused_name(documents, "removed")
+    removed = group_near_duplicates(documents).where("class_id <> doc_id").select(F.col("doc_id").alias(name))
+    return documents.join(removed.distinct(), F.col("doc_id") == F.col(name), "left_anti")

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleet_delay.llm.column_names import unused_name
+
 KINDS = ("assign", "access", "hex", "entropy")
 
 _VALUE = "[A-Za-z0-9+/_.=-]"
@@ -116,10 +118,10 @@ def _entropy_spans(text: Column, known: Column) -> Column:
     return F.filter(spans, lambda s: s["end"] > s["start"])
 
 
-def find_secrets(documents: DataFrame) -> DataFrame:
-    """``documents`` with ``secrets``, the ordered spans found in each text.
+def find_secrets(documents: DataFrame, column: str = "secrets") -> DataFrame:
+    """``documents`` with ``column``, the ordered spans found in each text.
 
-    ``secrets`` is an array of (start, rank, end, found), rank being the place in
+    It is an array of (start, rank, end, found), rank being the place in
     ``KINDS``; it replaces a column of that name.  Null and empty texts have an
     empty array.  Known forms are matched from the left without overlap within
     a kind.  Strings of high entropy are added where no known form stands and no
@@ -133,13 +135,17 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     known = F.concat(long_enough, _spans(text, _ACCESS, "access"), _spans(text, _HEX, "hex"))
     # Each step is a one-element array, so that later steps read its value once made.
     found = F.transform(F.array(known), lambda k: F.array_sort(F.concat(k, _entropy_spans(text, k))))[0]
-    return documents.withColumn("secrets", found)
+    return documents.withColumn(column, found)
 
 
 def redact_secrets(documents: DataFrame, mark: str = "[SECRET]") -> DataFrame:
-    """``documents`` with every secret in ``text`` replaced by ``mark``; other texts stay as they are."""
+    """``documents`` with every secret in ``text`` replaced by ``mark``; other texts stay as they are.
+
+    All columns and rows stay, whatever their names, and the found spans are in none of them.
+    """
     columns = documents.columns
-    marked = find_secrets(documents)
+    found = unused_name(documents, "secrets")
+    marked = find_secrets(documents, found)
 
     def outer(spans: Column) -> Column:
         # A span inside the reach of an earlier one adds nothing or extends it.
@@ -163,7 +169,7 @@ def redact_secrets(documents: DataFrame, mark: str = "[SECRET]") -> DataFrame:
         rest = F.substring(F.col("text"), F.element_at(spans, -1)["end"] + 1, F.char_length("text"))
         return F.array_join(F.concat(before, F.array(rest)), mark)
 
-    text = F.when(F.size("secrets") > 0, F.transform(F.array(outer(F.col("secrets"))), rebuilt)[0]).otherwise(F.col("text"))
+    text = F.when(F.size(found) > 0, F.transform(F.array(outer(F.col(found))), rebuilt)[0]).otherwise(F.col("text"))
     return marked.withColumn("text", text).select(*[F.col(f"`{c}`") for c in columns])
 
 

@@ -28,11 +28,6 @@ SIMILARITY = 0.8
 # At a similarity of 0.8 a pair shares one sketch with a chance of about 0.6,
 # and at least one of 14 with all but 1 in 400,000.
 SKETCHES = 14
-# Shingles are counted by this many bits of their hash to tell rare from common ones.
-COUNT_BITS = 20
-_ROWS_AT_ONCE = 200_000
-# Smallest lengths of the classes of length, each up to 5 % longer than the last.
-_LENGTHS = np.unique(np.ceil(1.05 ** np.arange(460)).astype(np.int64))
 
 _MULTIPLIERS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -162,84 +157,49 @@ def _in_shared(members: DataFrame) -> DataFrame:
     return members.join(shared, "sketch")
 
 
-def _least_matches(left: int, right: int) -> int:
-    """Shingles that texts of these lengths must have in common to be linked."""
-    return math.ceil(SIMILARITY / (1 + SIMILARITY) * (left + right) - 1e-6)
-
-
-def rare_heads(length: int) -> Iterator[tuple[int, int, bool, int]]:
-    """How many of a text's rarest shingles to look up for partners of each class of length.
+def _rare_rows(texts: DataFrame) -> DataFrame:
+    """Each text (id, group_id, shingles) under its rarest shingles: shingle, id, group_id, length and place.
 
-    Yields the classes of the shorter and the longer text of a pair, whether this
-    text is the longer one, and the number.  If two texts are linked, the rarest
-    shingle that they share is among these in both: any later one would leave too
-    few shingles to match.
+    ``place`` counts the text's shingles from the rarest on.  Linked texts share at
+    least ``SIMILARITY`` of the longer one's shingles, so the rarest shingle that they
+    share is among those listed for both: any later one would leave too few.
+    Shingles of a single text find no partner and are left out.
     """
-    own = int(np.searchsorted(_LENGTHS, length, side="right")) - 1
-    longest, shortest = math.floor(length / SIMILARITY + 1e-6), math.ceil(length * SIMILARITY - 1e-6)
-    for other in range(own, int(np.searchsorted(_LENGTHS, longest, side="right"))):
-        yield own, other, False, length - _least_matches(length, max(length, int(_LENGTHS[other]))) + 1
-    for other in range(int(np.searchsorted(_LENGTHS, shortest, side="right")) - 1, own + 1):
-        yield other, own, True, length - _least_matches(length, max(shortest, int(_LENGTHS[other]))) + 1
-
-
-def _rare_rows(texts: DataFrame) -> DataFrame:
-    """Each text (id, group_id, shingles) under its rarest shingles: key, id, group_id, longer, length and place."""
-    slot = F.expr(f"shiftrightunsigned(shingle, {32 - COUNT_BITS})")
-    counted = texts.select(F.explode("shingles").alias("shingle")).groupBy(slot.alias("slot")).count().toArrow()
-    counts = np.zeros(1 << COUNT_BITS, dtype=np.int64)
-    counts[counted.column("slot").to_numpy()] = counted.column("count").to_numpy()
-    shared = texts.sparkSession.sparkContext.broadcast(counts)
-
-    def together(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        columns = [pa.array(np.concatenate(column)) for column in zip(*found, strict=True)]
-        return pa.RecordBatch.from_arrays(columns, ["key", "place", "id", "group_id", "longer", "length"])
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = shared.value
-        for batch in batches:
-            ids, groups = (batch.column(name).to_numpy() for name in ("id", "group_id"))
-            found: list[tuple[np.ndarray, ...]] = []
-            held = 0
-            for k, row in enumerate(batch.column("shingles")):
-                own = np.unique(row.values.to_numpy().view(np.uint32))
-                often = counts[own >> np.uint32(32 - COUNT_BITS)]
-                own, lone = own[np.argsort(often, kind="stable")].astype(np.uint64), int((often == 1).sum())
-                length = len(row.values)
-                for low, high, longer, head in rare_heads(length):
-                    # A shingle that no other text has finds no partner.
-                    places = np.arange(lone, min(head, len(own)), dtype=np.int32)
-                    keys = mix(own[places] + np.uint64(low << 32 | high << 48)).view(np.int64)
-                    same = (np.full(len(places), x) for x in (ids[k], groups[k], longer, np.int32(length)))
-                    found.append((keys, places, *same))
-                    held += len(places)
-                if held > _ROWS_AT_ONCE:
-                    yield together(found)
-                    found, held = [], 0
-            if found:
-                yield together(found)
-
-    return texts.mapInArrow(rows, "key bigint, place int, id bigint, group_id bigint, longer boolean, length int")
+    every = texts.select("id", "group_id", F.array_distinct("shingles").alias("shingles")).select(
+        "id", "group_id", F.size("shingles").alias("length"), F.explode("shingles").alias("shingle")
+    )
+    common = every.groupBy("shingle").agg(F.count(F.lit(1)).alias("n_texts")).where("n_texts > 1")
+    ranked = (
+        every.join(common, "shingle")
+        .groupBy("id", "group_id", "length")
+        .agg(F.array_sort(F.collect_list(F.struct("n_texts", "shingle"))).alias("own"))
+        .withColumn("lone", F.col("length") - F.size("own"))
+    )
+    listed = F.col("length") - F.ceil(SIMILARITY * F.col("length") - 1e-6) + 1 - F.col("lone")
+    head = F.slice("own", F.lit(1), F.greatest(listed, F.lit(0)).cast("int"))
+    return ranked.select("id", "group_id", "length", "lone", F.posexplode(head).alias("at", "rare")).select(
+        "rare.shingle", "id", "group_id", "length", (F.col("lone") + F.col("at")).alias("place")
+    )
 
 
 def _possible_pairs(texts: DataFrame, folder: str) -> DataFrame:
     """All pairs (a, b) of ``texts`` of different groups that can be similar, by their rarest common shingle."""
     rows = written(_rare_rows(texts), f"{folder}/rare")
-    # Texts of a key's largest group are compared with those outside it only.
+    # Texts of a shingle's largest group are compared with those outside it only.
     main = (
-        rows.groupBy("key", "group_id")
+        rows.groupBy("shingle", "group_id")
         .count()
-        .groupBy("key")
+        .groupBy("shingle")
         .agg(F.max_by("group_id", F.struct("count", "group_id")).alias("main"), F.count(F.lit(1)).alias("n_groups"))
         .where("n_groups > 1")
-        .select("key", "main")
+        .select("shingle", "main")
     )
-    rows = written(rows.join(main, "key"), f"{folder}/open")
+    rows = written(rows.join(main, "shingle"), f"{folder}/open")
     left, right = rows.where("group_id <> main").alias("l"), rows.alias("r")
     least = SIMILARITY / (1 + SIMILARITY)
     return (
-        left.join(right, "key")
-        .where("l.group_id <> r.group_id and l.longer <> r.longer")
+        left.join(right, "shingle")
+        .where("l.group_id <> r.group_id and (r.group_id = r.main or l.id < r.id)")
         .where(f"least(l.length - l.place, r.length - r.place) >= {least} * (l.length + r.length) - 1e-6")
         .select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b"))
         .distinct()

@@ -67,3 +67,35 @@ def test_stop_report_counts_equal_route_rows(spark, medium_dir):
     want = {(r.route_id, r.stop_id): r["count"] for r in rows.groupBy("route_id", "stop_id").count().collect()}
     got = {(r.route_id, r.stop_id): r.observations for r in reports.stop_arrivals(spark, medium_dir).collect()}
     assert got == want
+
+
+def test_route_predictions_add_features_and_arrivals_to_every_matched_row(spark, small_dir):
+    table = reports.route_predictions(spark, small_dir)
+    plain = reports.route_predictions_for(spark, small_dir).select(*COLS)
+    assert {"hour", "speed_category", "route_frequency", "is_delayed", "expected_arrival"} <= set(table.columns)
+    assert table.select(*COLS).exceptAll(plain).count() == 0 and table.count() == plain.count()
+    # A route's frequency is the number of its own rows.
+    counts = table.groupBy("route_id").agg(F.count("*").alias("n"), F.min("route_frequency"), F.max("route_frequency"))
+    assert all(row[1] == row[2] == row[3] for row in counts.collect())
+
+
+def test_exploration_report_writes_every_table(spark, small_dir):
+    written = {row["table"]: row for row in reports.exploration_report(spark, small_dir).collect()}
+    assert set(written) == {
+        "features", "ping_profile", "schedule_profile", "top_routes", "match_rate", "delay_statistics",
+        "delay_histogram", "hourly_delay", "status_counts",
+    }
+    tables = {name: spark.read.parquet(row["path"]) for name, row in written.items()}
+    assert all(tables[name].count() == row["rows"] > 0 for name, row in written.items())
+    rows = written["features"]["rows"]
+    assert tables["match_rate"].first()["rows"] == rows
+    assert tables["status_counts"].agg(F.sum("rows")).first()[0] == tables["features"].where("current_status is not null").count()
+    assert written["delay_histogram"]["rows"] == 50 and written["hourly_delay"]["rows"] <= 24
+
+
+def test_predicted_summary_covers_the_routes_of_the_observed_one(spark, small_dir):
+    observed = {row["route_id"]: row for row in reports.route_summary(spark, small_dir).collect()}
+    predicted = {row["route_id"]: row for row in reports.predicted_route_summary(spark, small_dir).collect()}
+    assert set(predicted) == set(observed)
+    # Predictions change delays, not what was observed.
+    assert all(predicted[route]["status_breakdown"] == row["status_breakdown"] for route, row in observed.items())

@@ -57,14 +57,15 @@ class _Expression:
         levels = (("or",), ("and",), ("==", "!="), ("+",))
         if level == len(levels):
             return self.filtered()
+        # "not" takes in the whole comparison that follows it.
+        if levels[level] == ("==", "!=") and self.take("not"):
+            return ("filter", "not", self.binary(level))
         node = self.binary(level + 1)
         while sign := self.take(*levels[level]):
             node = ("binary", sign, node, self.binary(level + 1))
         return node
 
     def filtered(self) -> Node:
-        if self.take("not"):
-            return ("filter", "not", self.filtered())
         node = self.atom()
         while self.take("|"):
             node = ("filter", self.next("name"), node)

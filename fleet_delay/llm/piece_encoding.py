@@ -39,7 +39,7 @@ def _encode_short(model: bytes):
             for low in range(0, len(batch), 256):
                 part = batch.slice(low, 256)
                 texts = part.column("text").to_pylist()
-                ids = pieces.encode_batch(texts)
+                ids = [pieces.encode(" " + text) if text else [] for text in texts]
                 same = [
                     pieces.decode(found) == (b" " + text.encode() if text else b"")
                     for found, text in zip(ids, texts, strict=True)
@@ -72,8 +72,8 @@ def _transfer_matrices(model: bytes):
 def _states_of_text(frame: pd.DataFrame) -> pd.DataFrame:
     frame = frame.sort_values("chunk")
     row = np.stack([np.frombuffer(m) for m in frame["matrix"]])
-    size = int(round(row.shape[1] ** 0.5))
-    states = border_states(row.reshape(-1, size, size))
+    size = int(round((row.shape[1] / 2) ** 0.5))
+    states = border_states(row.reshape(-1, 2, size, size))
     return pd.DataFrame(
         {"text_key": frame["text_key"], "chunk": frame["chunk"], "entry": states[:-1], "reach": states[1:]}
     )
@@ -105,8 +105,7 @@ def encode_documents(documents: DataFrame, model: bytes, chunk_chars: int = CHUN
     Texts beyond ``chunk_chars`` are cut into chunks that any task can take:
     a first pass gives each chunk's max-plus transfer matrix, the matrices of a
     text are combined into the states at all chunk borders, and a second pass
-    traces each chunk back on its own.  The result is the same as for the text
-    in one piece.
+    traces each chunk back on its own.  The ids are the same as for the text in one piece.
     """
     spark = documents.sparkSession
     rows = documents.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))

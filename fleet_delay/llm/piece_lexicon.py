@@ -17,10 +17,18 @@ from itertools import chain
 
 import numpy as np
 import sentencepiece
+from sentencepiece import sentencepiece_model_pb2
 
 # No piece joins a letter with another kind of character, or anything with a
 # space after it, so a text falls into units that are segmented one by one.
 UNITS = re.compile(r" *[^\W\d_²³¹]+| *(?:(?![^\W\d_²³¹])[^ ])+| +")
+# Whole units: up to 256 characters that end before a space or with the text,
+# or else one longer word with the spaces before it, or the spaces at the end.
+STRETCHES = re.compile(r"(?s).{0,255}[^ ](?= |\Z)| *[^ ]+| +")
+_LIBRARY_CHARS = 256
+# Piece weights are multiples of this, so that sums over 256 characters are exact
+# in the library's single precision and every way to add them up agrees.
+_WEIGHT_STEP = 1.0 / 2048
 _CACHED_UNITS = 200_000
 _ZIPF_OFFSET = 2.7
 _UNKNOWN_PENALTY = 10.0
@@ -61,6 +69,7 @@ class PieceLexicon(dict):
         by_rank = sorted(stored, key=lambda i: -stored[i])
         if all(float(s).is_integer() for s in stored.values()):
             stored = dict(zip(by_rank, zipf_scores(len(by_rank)).tolist(), strict=True))
+        stored = {i: round(score / _WEIGHT_STEP) * _WEIGHT_STEP for i, score in stored.items()}
         if any(len(UNITS.findall(name)) != 1 for name in names):
             raise ValueError("the vocabulary has pieces that span several units of text")
         if len(self.byte_ids) != 256:
@@ -71,16 +80,23 @@ class PieceLexicon(dict):
         }
         self.edges |= {name: (stored[i], i) for name, i in names.items()}
         self.longest = max(map(len, names))
-        self.words: dict[str, tuple[int, ...]] = {}
-        self._build_trie()
         self.unknown = (min(stored.values()) - _UNKNOWN_PENALTY, -1)
         self.edges |= {name: self.unknown for name, edge in self.edges.items() if edge is None and len(name) == 1}
 
+        self.library = _unigram_processor(model, stored)
+        # A character outside the vocabulary weighs once, at its first byte.
+        self.weights = np.zeros(size)
+        self.weights[list(stored)] = list(stored.values())
+        self.weights[[i for byte, i in self.byte_ids.items() if not 0x80 <= byte < 0xC0]] = self.unknown[0]
+
     def __missing__(self, unit: str) -> tuple[int, ...]:
         if len(self) >= _CACHED_UNITS:
             self.clear()
-        best, back = self.paths(unit, 0, len(unit))
-        ids = self[unit] = tuple(self.trace(unit, back, 0, len(unit)))
+        if len(unit) <= _LIBRARY_CHARS and "▁" not in unit:
+            found = self.library.encode(unit)
+        else:
+            found = self.trace(unit, self.paths(unit, 0, len(unit))[1], 0, len(unit))
+        ids = self[unit] = tuple(found)
         return ids
 
     def paths(self, text: str, start: int, stop: int) -> tuple[list[float], list]:
@@ -123,82 +139,16 @@ class PieceLexicon(dict):
         found.reverse()
         return found
 
-    def _build_trie(self) -> None:
-        """The pieces as a trie in sorted arrays: (node, character) leads to a node."""
-        nodes = {name: k for k, name in enumerate(self.edges, start=1)}
-        nodes[""] = 0
-        steps = sorted((nodes[name[:-1]] << 21 | ord(name[-1]), nodes[name]) for name in self.edges)
-        self.step_keys = np.array([key for key, _ in steps] + [1 << 62], dtype=np.int64)
-        self.step_nodes = np.array([node for _, node in steps] + [0], dtype=np.int64)
-        found = [(-math.inf, -2), *(edge or (-math.inf, -2) for edge in self.edges.values())]
-        self.node_scores = np.array([score for score, _ in found])
-        self.node_pieces = np.array([piece for _, piece in found], dtype=np.int64)
-
-    def segment_words(self, words: list[str]) -> list[tuple[int, ...]]:
-        """Ids of many words, each with a space before it, found side by side."""
-        words = [" " + word for word in words]
-        lengths = np.array([len(word) for word in words], dtype=np.int64)
-        codes = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
-        # One more position than characters in each word: the one after its end.
-        starts = np.cumsum(lengths) - lengths
-        offsets = starts + np.arange(len(words))
-        best = np.full(len(codes) + len(words), -np.inf)
-        best[offsets] = 0.0
-        back = np.zeros(len(best), dtype=np.int64)
-        piece = np.zeros(len(best), dtype=np.int64)
-        order = np.argsort(-lengths, kind="stable")
-        lengths_sorted = lengths[order]
-        for i in range(int(lengths.max(initial=0))):
-            alive = order[: np.searchsorted(-lengths_sorted, -i, side="left")]
-            node = np.zeros(len(alive), dtype=np.int64)
-            for size in range(1, self.longest + 1):
-                keys = node << 21 | codes[starts[alive] + i + size - 1]
-                at = np.searchsorted(self.step_keys, keys)
-                hit = self.step_keys[at] == keys
-                node = np.where(hit, self.step_nodes[at], 0)
-                scores = np.where(hit, self.node_scores[node], -np.inf if size > 1 else self.unknown[0])
-                here = offsets[alive] + i
-                scores += best[here]
-                better = scores > best[here + size]
-                to = here[better] + size
-                best[to] = scores[better]
-                back[to] = i
-                piece[to] = np.where(hit, self.node_pieces[node], -1)[better]
-                on = hit & (lengths[alive] > i + size)
-                alive, node = alive[on], node[on]
-                if not len(alive):
-                    break
-        back_list, piece_list, found = back.tolist(), piece.tolist(), []
-        for word, offset in zip(words, offsets.tolist(), strict=True):
-            ids: list[int] = []
-            stop = len(word)
-            while stop:
-                k, i = piece_list[offset + stop], back_list[offset + stop]
-                ids.extend((k,) if k >= 0 else [self.byte_ids[b] for b in reversed(word[i:stop].encode())])
-                stop = i
-            found.append(tuple(reversed(ids)))
-        return found
-
-    def encode_batch(self, texts: list[str]) -> list[list[int]]:
-        """Ids of whole texts, a leading space included; the empty text has none."""
-        split = [text.split(" ") if text and "  " not in text and text[0] != " " else None for text in texts]
-        missing = list(set(chain.from_iterable(filter(None, split))).difference(self.words))
-        if len(self.words) + len(missing) > _CACHED_UNITS:
-            self.words.clear()
-            missing = list(set(chain.from_iterable(filter(None, split))))
-        self.words.update(zip(missing, self.segment_words(missing), strict=True))
-        return [
-            list(chain.from_iterable(map(self.words.__getitem__, words)))
-            if words is not None
-            else self.encode(" " + text)
-            if text
-            else []
-            for words, text in zip(split, texts, strict=True)
-        ]
-
     def encode(self, text: str) -> list[int]:
-        """Ids of the best segmentation of a stretch of text, unit by unit."""
-        return list(chain.from_iterable(map(self.__getitem__, UNITS.findall(text))))
+        """Ids of the best segmentation of a stretch of text that begins with a unit.
+
+        The library takes a space and the sign it writes for one as the same, so
+        texts with that sign, like those with long words, go unit by unit.
+        """
+        stretches = STRETCHES.findall(text)
+        if "▁" in text or max(map(len, stretches), default=0) > _LIBRARY_CHARS:
+            return list(chain.from_iterable(map(self.__getitem__, UNITS.findall(text))))
+        return list(chain.from_iterable(self.library.encode(stretches, num_threads=1)))
 
     def decode(self, ids) -> bytes:
         """UTF-8 bytes of the pieces in a row."""
@@ -218,28 +168,36 @@ class PieceLexicon(dict):
             low = max(first, low - 4 * (length - low))
 
     def transfer(self, text: str, length: int) -> np.ndarray:
-        """Max-plus matrix [entry, exit] of the stretch ``text[:length]``.
+        """Two matrices [entry, exit] of the stretch ``text[:length]``: path weights, and ranks of the entries.
 
+        Of two entries whose whole paths weigh the same, the one of lower rank
+        is that of the longer last pieces, as in a search over the whole text.
         ``text`` goes on beyond ``length`` by up to ``longest`` - 1 characters.
         """
         size = self.longest
-        matrix = np.full((size, size), -np.inf)
+        weights = np.full((size, size), -np.inf)
+        ranks = np.zeros((size, size))
         first, last = self._middle(text, length)
         if first < 0:
-            for entry in range(min(size, length + 1)):
-                best, _ = self.paths(text, entry, length)
-                for reach in range(min(size, len(best) + entry - length)):
-                    matrix[entry, reach] = best[length + reach - entry]
-            return matrix
-        middle = 0.0
-        for unit in UNITS.findall(text[first:last]):
-            middle += self.paths(unit, 0, len(unit))[0][len(unit)]
+            entries = [self.paths(text, entry, length) for entry in range(min(size, length + 1))]
+            for reach in range(min(size, len(text) - length + 1)):
+                cuts = {}
+                for entry, (best, back) in enumerate(entries):
+                    if best[length + reach - entry] > -np.inf:
+                        weights[entry, reach] = best[length + reach - entry]
+                        cuts[entry] = _cuts(back, entry, length + reach)
+                ranks[sorted(cuts, key=cuts.get), reach] = range(len(cuts))
+            return np.stack([weights, ranks])
+        middle = self.weights[self.encode(text[first:last])].sum()
         tail, _ = self.paths(text, last, length)
+        cuts = {}
         for entry in range(min(size, first + 1)):
-            head = self.paths(text[:first], entry, first)[0][first - entry]
+            head, back = self.paths(text[:first], entry, first)
+            cuts[entry] = _cuts(back, entry, first)
             for reach in range(min(size, len(tail) + last - length)):
-                matrix[entry, reach] = head + middle + tail[length + reach - last]
-        return matrix
+                weights[entry, reach] = head[first - entry] + middle + tail[length + reach - last]
+        ranks[sorted(cuts, key=cuts.get)] = np.arange(len(cuts))[:, None]
+        return np.stack([weights, ranks])
 
     def backtrace(self, text: str, length: int, entry: int, reach: int) -> list[int]:
         """Ids of the pieces that begin in the stretch, given both border states."""
@@ -255,17 +213,46 @@ class PieceLexicon(dict):
         return found + self.trace(text[: length + reach], back, last, length + reach)
 
 
+def _unigram_processor(model: bytes, scores: dict[int, float]) -> sentencepiece.SentencePieceProcessor:
+    """The library's own search for the heaviest path, with these piece weights and no changes to the text."""
+    proto = sentencepiece_model_pb2.ModelProto.FromString(model)
+    proto.trainer_spec.model_type = sentencepiece_model_pb2.TrainerSpec.UNIGRAM
+    for i, score in scores.items():
+        proto.pieces[i].score = score
+    proto.normalizer_spec.Clear()
+    proto.normalizer_spec.name = "identity"
+    proto.normalizer_spec.add_dummy_prefix = False
+    proto.normalizer_spec.remove_extra_whitespaces = False
+    return sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
+
+
 @lru_cache(maxsize=2)
 def lexicon(model: bytes) -> PieceLexicon:
     """The lexicon of a model file's bytes, kept for the next batches of a worker."""
     return PieceLexicon(model)
 
 
+def _cuts(back: list, start: int, stop: int) -> list[int]:
+    """Where the pieces of the best path begin, the last piece first."""
+    found = []
+    while stop > start:
+        stop = back[stop - start][0]
+        found.append(stop)
+    return found
+
+
 def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Max-plus products of two equally long rows of matrices."""
+    """Max-plus products of two equally long rows of matrices, with the ranks of their entries."""
     found = np.empty_like(left)
+    size = left.shape[-1]
     for k in range(0, len(left), 256):
-        found[k : k + 256] = (left[k : k + 256, :, :, None] + right[k : k + 256, None, :, :]).max(axis=2)
+        (weights, ranks), (more, more_ranks) = (part[k : k + 256].swapaxes(0, 1) for part in (left, right))
+        sums = weights[:, :, :, None] + more[:, None, :, :]
+        best = sums.max(axis=2)
+        inner = np.where(sums == best[:, :, None, :], more_ranks[:, None, :, :], np.inf).argmin(axis=2)
+        order = np.take_along_axis(more_ranks, inner, axis=1) * size + np.take_along_axis(ranks, inner, axis=2)
+        found[k : k + 256, 0] = best
+        found[k : k + 256, 1] = order.argsort(axis=1).argsort(axis=1)
     return found
 
 
@@ -273,7 +260,8 @@ def border_states(matrices: np.ndarray) -> np.ndarray:
     """States at all borders of a row of stretches, from state 0 to state 0.
 
     Neighbours are combined in pairs up to one matrix; on the way back each
-    pair's inner border takes the state on the heaviest path between its outer ones.
+    pair's inner border takes the state on the heaviest path between its outer
+    ones, the one of lowest rank where several weigh the same.
     """
     levels = [matrices]
     while len(levels[-1]) > 1:
@@ -285,10 +273,11 @@ def border_states(matrices: np.ndarray) -> np.ndarray:
     for row in reversed(levels[:-1]):
         pairs = len(row) // 2
         inner = np.arange(pairs)
-        weights = row[2 * inner, states[inner], :] + row[2 * inner + 1, :, states[inner + 1]]
+        sums = row[2 * inner, 0, states[inner], :] + row[2 * inner + 1, 0, :, states[inner + 1]]
+        ranks = row[2 * inner + 1, 1, :, states[inner + 1]]
         wider = np.zeros(len(row) + 1, dtype=np.int64)
         wider[0 : 2 * pairs + 1 : 2] = states[: pairs + 1]
         wider[-1] = states[-1]
-        wider[1 : 2 * pairs : 2] = weights.argmax(axis=1)
+        wider[1 : 2 * pairs : 2] = np.where(sums == sums.max(axis=1, keepdims=True), ranks, np.inf).argmin(axis=1)
         states = wider
     return states

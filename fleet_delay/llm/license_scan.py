@@ -1,10 +1,10 @@
 """Licence notices in texts, found by the places of their rarest words.
 
 Each notice is a template of words with mandatory key phrases.  The index posts
-a template under its rarest word, rarity being measured over all documents.  A
-document's licence words are looked up in the index; each posting fixes where
-the template would begin, and the key phrases are verified there.  Everything is
-a Spark expression.
+a template under its two rarest words, rarity being measured over all documents.
+A document's licence words are looked up in the index; each posting fixes where
+the template would begin.  The places on which both words agree remain, and the
+key phrases are verified there.  Everything is a Spark expression.
 """
 
 from __future__ import annotations
@@ -104,34 +104,42 @@ def find_notices(documents: DataFrame, rarity: dict[str, float], notices: tuple[
     notice begins, its position in ``notices`` and the share of its words that
     stand where the template has them.  Null and empty texts have no places.
     """
-    postings = []
+    rarest, second = [], []
     for number, notice in enumerate(notices):
         words = notice.words.split()
-        # The rarest word of the mandatory phrases; of equal ones, the longest.
+        # The rarest words of the mandatory phrases; of equal ones, the longest.
         within = [(k, phrase) for phrase in notice.phrases for k in [_find(words, phrase.split())]]
-        offsets = [k + j for k, phrase in within for j in range(len(phrase.split()))]
-        offset = max(offsets, key=lambda i: (rarity.get(words[i], 0.0), len(words[i]), -i))
-        postings.append((words[offset], offset, number))
-    looked_up = {word for word, _, _ in postings}
+        offsets = {k + j for k, phrase in within for j in range(len(phrase.split()))}
+        ranked = sorted(offsets, key=lambda i: (-rarity.get(words[i], 0.0), -len(words[i]), i))
+        for postings, offset in ((rarest, ranked[0]), (second, ranked[:2][-1])):
+            postings.append((words[offset], offset, number))
+    looked_up = {word for word, _, _ in rarest + second}
 
     def begins(words: Column) -> Column:
-        """Where each posting of each of the document's licence words would have its template begin."""
-        marked = F.transform(words, lambda w, i: F.struct(F.lower(w).alias("word"), i.alias("at")))
+        """Where the postings of both words of a template agree that it begins."""
+        marked = F.transform(words, lambda w, i: F.struct(F.lower(w).alias("word"), i.cast("bigint").alias("at")))
         marked = F.filter(marked, lambda m: m["word"].isin(*sorted(looked_up)))
 
-        def of_word(m: Column) -> Column:
-            return F.array_compact(F.array(*[
-                F.when(m["word"] == word, F.struct((m["at"] - offset).alias("start"), F.lit(number).alias("notice")))
-                for word, offset, number in postings
-            ]))
+        def posted(marked: Column, postings: list[tuple[str, int, int]]) -> Column:
+            # Start and template in one number, which Spark intersects by hashing.
+            def of_word(m: Column) -> Column:
+                return F.array_compact(F.array(*[
+                    F.when((m["word"] == word) & (m["at"] >= offset), (m["at"] - offset) * len(notices) + number)
+                    for word, offset, number in postings
+                ]))
 
-        return F.flatten(F.transform(marked, of_word))
+            return F.flatten(F.transform(marked, of_word))
+
+        agreed = F.transform(F.array(marked), lambda m: F.array_intersect(posted(m, rarest), posted(m, second)))[0]
+        return F.transform(agreed, lambda code: F.struct(
+            F.floor(code / len(notices)).cast("int").alias("start"), (code % len(notices)).cast("int").alias("notice")
+        ))
 
     def verified(words: Column, begin: Column) -> Column:
         """Whether all key phrases of the template stand at their places."""
         checks = F.lit(False)
         for number, notice in enumerate(notices):
-            fits = begin["start"] >= 0
+            fits = F.lit(True)
             for phrase in notice.phrases:
                 at = _find(notice.words.split(), phrase.split())
                 fits = fits & (_joined(words, begin["start"] + at, len(phrase.split())) == phrase)
@@ -154,7 +162,7 @@ def find_notices(documents: DataFrame, rarity: dict[str, float], notices: tuple[
         )
 
     none = F.expr("cast(array() as array<struct<start:int,notice:int,share:double>>)")
-    may_match = F.coalesce(F.regexp_like("text", F.lit(_any_case(looked_up))), F.lit(False))
+    may_match = F.coalesce(F.regexp_like("text", F.lit(_any_case({word for word, _, _ in rarest}))), F.lit(False))
     # The words are split once: a lambda reads the one element of an array.
     found = F.transform(
         F.array(_words(F.col("text"))),

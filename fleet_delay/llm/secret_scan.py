@@ -25,6 +25,8 @@ _CANDIDATE = (
     r"(?:(?<![A-Za-z0-9+/_=-])|\G(?!^))[A-Za-z0-9+/_=-]{20,256}"
     "(?:[A-Za-z0-9+/_=-]{1,19}(?![A-Za-z0-9+/_=-]))?"
 )
+# What is tested of a candidate that is partly known or allowed.
+_SEGMENT = "(?<![A-Za-z0-9+])[A-Za-z0-9+]{20,}"
 
 WINDOW = 20
 # Lowest entropy, in bits a character, of a window that looks random, by the
@@ -107,6 +109,16 @@ def _entropy_spans(text: Column, known: Column) -> Column:
         covered = F.exists(known, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
         return mixed & ~allowed & ~covered
 
+    def segments(span: Column) -> Column:
+        """The parts of a string between signs, each at its place in the text."""
+        return F.transform(_spans(span["found"], _SEGMENT, "entropy"), lambda part: F.struct(
+            (span["start"] + part["start"]).alias("start"), part["rank"].alias("rank"),
+            (span["start"] + part["end"]).alias("end"), part["found"].alias("found"),
+        ))
+
+    def tested(span: Column) -> Column:
+        return F.when(candidate(span), F.array(span)).otherwise(F.filter(segments(span), candidate))
+
     def narrowed(span: Column) -> Column:
         part = F.transform(F.array(_random_part(span["found"])), lambda p: F.struct(
             (span["start"] + p["first"]).alias("start"), span["rank"].alias("rank"),
@@ -114,7 +126,7 @@ def _entropy_spans(text: Column, known: Column) -> Column:
         ))
         return part[0]
 
-    spans = F.transform(F.filter(_spans(text, _CANDIDATE, "entropy"), candidate), narrowed)
+    spans = F.transform(F.flatten(F.transform(_spans(text, _CANDIDATE, "entropy"), tested)), narrowed)
     return F.filter(spans, lambda s: s["end"] > s["start"])
 
 
@@ -125,7 +137,8 @@ def find_secrets(documents: DataFrame, column: str = "secrets") -> DataFrame:
     ``KINDS``; it replaces a column of that name.  Null and empty texts have an
     empty array.  Known forms are matched from the left without overlap within
     a kind.  Strings of high entropy are added where no known form stands and no
-    allowed form explains them.
+    allowed form explains them; of a string that is partly so, the other parts
+    between signs are tested.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     long_enough = F.filter(
